@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 BUCKET = "_bucket"
+# Session setting that overrides the default slice size, e.g. to size slices for a cluster.
+ROWS_PER_BUCKET_CONF = "tidewater.scan.rowsPerBucket"
 
 
 def add_bucket(
@@ -37,7 +39,8 @@ def add_bucket(
     The span comes from one small aggregate (min, max, count) of the order column; only
     those three numbers reach the driver.
     """
-    target = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
+    configured = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
+    target = int(configured) if configured else (rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)
     stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n:

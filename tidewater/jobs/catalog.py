@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.jobs import aggregates, ordered
+from tidewater.jobs import aggregates, ordered, windows
 
 JOBS = {
     "running_sum": aggregates.running_sum,
@@ -21,4 +21,22 @@ JOBS = {
     "count_window_all": ordered.count_window_all,
     "triggered_window": ordered.triggered_window,
     "running_top_k": ordered.running_top_k,
+    "tumbling_window": windows.tumbling_window,
+    "sliding_window": windows.sliding_window,
+    "arrival_tumbling_window": windows.arrival_tumbling_window,
+    "arrival_sliding_window": windows.arrival_sliding_window,
+    "offset_window": windows.offset_window,
+    "window_all": windows.window_all,
+    "window_reduce": windows.window_reduce,
+    "window_contents": windows.window_contents,
+    "window_summary": windows.window_summary,
+    "session_window": windows.session_window,
+    "arrival_session_window": windows.arrival_session_window,
+    "dynamic_session_window": windows.dynamic_session_window,
+    "lateness_audit": windows.lateness_audit,
+    "late_rows": windows.late_rows,
+    "window_in_order": windows.window_in_order,
+    "window_out_of_order": windows.window_out_of_order,
+    "window_allowed_lateness": windows.window_allowed_lateness,
+    "source_progress": windows.source_progress,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.jobs import aggregates, ordered, windows
+from tidewater.jobs import aggregates, joins, ordered, windows
 
 JOBS = {
     "running_sum": aggregates.running_sum,
@@ -39,4 +39,13 @@ JOBS = {
     "window_out_of_order": windows.window_out_of_order,
     "window_allowed_lateness": windows.window_allowed_lateness,
     "source_progress": windows.source_progress,
+    "inner_join_history": joins.inner_join_history,
+    "window_join": joins.window_join,
+    "sliding_window_join": joins.sliding_window_join,
+    "interval_join": joins.interval_join,
+    "session_window_join": joins.session_window_join,
+    "dept_name_as_of": joins.dept_name_as_of,
+    "threshold_alerts": joins.threshold_alerts,
+    "keyed_threshold_alerts": joins.keyed_threshold_alerts,
+    "watchlist_readings": joins.watchlist_readings,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.jobs import aggregates, joins, ordered, windows
+from tidewater.jobs import aggregates, joins, ordered, outputs, readings, text, windows
 
 JOBS = {
     "running_sum": aggregates.running_sum,
@@ -48,4 +48,51 @@ JOBS = {
     "threshold_alerts": joins.threshold_alerts,
     "keyed_threshold_alerts": joins.keyed_threshold_alerts,
     "watchlist_readings": joins.watchlist_readings,
+    "tokenize_lines": text.tokenize_lines,
+    "batch_word_count": text.batch_word_count,
+    "running_word_count": text.running_word_count,
+    "word_window_top_n": text.word_window_top_n,
+    "udtf_split": text.udtf_split,
+    "udtf_split_outer": text.udtf_split_outer,
+    "project_ids": readings.project_ids,
+    "filter_sensor": readings.filter_sensor,
+    "expand_conditional": readings.expand_conditional,
+    "split_parity": readings.split_parity,
+    "route_readings": readings.route_readings,
+    "cluster_by_key": readings.cluster_by_key,
+    "rebalance": readings.rebalance,
+    "shard_by_hash": readings.shard_by_hash,
+    "shard_counts": readings.shard_counts,
+    "union_all": readings.union_all,
+    "co_map": readings.co_map,
+    "format_records": readings.format_records,
+    "format_time": readings.format_time,
+    "dedupe_readings": readings.dedupe_readings,
+    "parse_readings": readings.parse_readings,
+    "window_top_n": readings.window_top_n,
+    "window_top_n_report": readings.window_top_n_report,
+    "table_agg_top2": readings.table_agg_top2,
+    "weighted_avg": readings.weighted_avg,
+    "udf_hash": readings.udf_hash,
+    "sql_create_table": readings.sql_create_table,
+    "sql_view_query": readings.sql_view_query,
+    "map_with_setup": readings.map_with_setup,
+    "keyed_process": readings.keyed_process,
+    "sensor_alert_job": readings.sensor_alert_job,
+    "generate_sequence": outputs.generate_sequence,
+    "generate_table": outputs.generate_table,
+    "custom_source": outputs.custom_source,
+    "sql_source_to_sink": outputs.sql_source_to_sink,
+    "write_text_files": outputs.write_text_files,
+    "kafka_sink": outputs.kafka_sink,
+    "kafka_sink_routed": outputs.kafka_sink_routed,
+    "write_jdbc": outputs.write_jdbc,
+    "custom_sink": outputs.custom_sink,
+    "write_labelled": outputs.write_labelled,
+    "write_exactly_once": outputs.write_exactly_once,
+    "resumable_word_count": outputs.resumable_word_count,
+    "kafka_ingest_committed": outputs.kafka_ingest_committed,
+    "ingest_readings_upsert": outputs.ingest_readings_upsert,
+    "latest_level_upsert": outputs.latest_level_upsert,
+    "top_levels_from_messages": outputs.top_levels_from_messages,
 }

@@ -21,11 +21,22 @@ def _keyed(readings: DataFrame, need_vc: bool = True) -> DataFrame:
 
 
 def row_numbers(
-    df: DataFrame, keys: list[str], order: str = "seq", rows_per_bucket: int | None = None, name: str = "r"
+    df: DataFrame,
+    keys: list[str],
+    order: str | list = "seq",
+    rows_per_bucket: int | None = None,
+    name: str = "r",
+    bucket_on: Column | None = None,
 ) -> DataFrame:
-    """Add the 1-based position ``name`` of each row within its key in ``order``."""
-    b = scan.add_bucket(df, F.col(order), rows_per_bucket)
-    inner = b.withColumn("_rn", F.row_number().over(scan.slice_order(keys, [order])))
+    """Add the 1-based position ``name`` of each row within its key in ``order``.
+
+    ``bucket_on`` must be a long, non-decreasing in ``order``; it defaults to the first
+    order column.
+    """
+    order = [order] if isinstance(order, str) else list(order)
+    first = F.col(order[0]) if isinstance(order[0], str) else order[0]
+    b = scan.add_bucket(df, bucket_on if bucket_on is not None else first, rows_per_bucket)
+    inner = b.withColumn("_rn", F.row_number().over(scan.slice_order(keys, order)))
     summary = b.groupBy(*keys, scan.BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     carry = summary.select(*keys, scan.BUCKET, F.sum("_cnt").over(scan.earlier_buckets(keys)).alias("_before"))
     j = scan.join_carry(inner, carry, keys)

@@ -37,38 +37,38 @@ def committed(messages: DataFrame, topic: str | None = None, start=None, committ
     return out
 
 
-def parse_reading_value(value: Column | str) -> dict[str, Column]:
-    """Columns ``sensor_id, ts, vc, ok, error`` parsed from a binary ``id,ts,vc`` value.
+def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+    """One row per message with parsed ``sensor_id, ts, vc``, ``ok`` and ``error``.
 
     Checks, first failure wins: null value, invalid UTF-8, fewer than three comma fields,
     empty id, ts not a 64-bit integer, vc not a 32-bit integer. Fields are not trimmed and
-    fields after the third are ignored.
+    fields after the third are ignored. The split and the casts are computed once, in
+    their own projections, before the error and the outputs refer to them.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    fields = F.split(text, ",", -1)
-    f1, f2, f3 = (F.get(fields, i) for i in range(3))
-    ts = F.when(f2.rlike(INT64_PATTERN), f2.try_cast("bigint"))
-    vc = F.when(f3.rlike(INT64_PATTERN), f3.try_cast("int"))
+    text = F.col("value").cast("string")
+    staged = messages.select(*keep, F.col("value").alias("_v"), F.split(text, ",", -1).alias("_f"),
+                             F.is_valid_utf8(text).alias("_utf8"))
+    f2, f3 = F.get(F.col("_f"), 1), F.get(F.col("_f"), 2)
+    staged = staged.select(
+        *keep, "_v", "_f", "_utf8",
+        F.when(f2.rlike(INT64_PATTERN), f2.try_cast("bigint")).alias("_ts"),
+        F.when(f3.rlike(INT64_PATTERN), f3.try_cast("int")).alias("_vc"),
+    )
     error = (
-        F.when(v.isNull(), F.lit("null"))
-        .when(~F.is_valid_utf8(text), F.lit("decode"))
-        .when(F.size(fields) < 3, F.lit("fields"))
-        .when(f1 == F.lit(""), F.lit("empty_id"))
-        .when(ts.isNull(), F.lit("ts"))
-        .when(vc.isNull(), F.lit("vc"))
+        F.when(F.col("_v").isNull(), F.lit("null"))
+        .when(~F.col("_utf8"), F.lit("decode"))
+        .when(F.size("_f") < 3, F.lit("fields"))
+        .when(F.get(F.col("_f"), 0) == F.lit(""), F.lit("empty_id"))
+        .when(F.col("_ts").isNull(), F.lit("ts"))
+        .when(F.col("_vc").isNull(), F.lit("vc"))
+    )
+    staged = staged.withColumn("error", error)
+    ok = F.col("error").isNull()
+    return staged.select(
+        *keep,
+        F.when(ok, F.get(F.col("_f"), 0)).alias("sensor_id"),
+        F.when(ok, F.col("_ts")).alias("ts"),
+        F.when(ok, F.col("_vc")).alias("vc"),
+        ok.alias("ok"),
+        "error",
     )
-    ok = error.isNull()
-    return {
-        "sensor_id": F.when(ok, f1),
-        "ts": F.when(ok, ts),
-        "vc": F.when(ok, vc),
-        "ok": ok,
-        "error": error,
-    }
-
-
-def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
-    """One row per message with parsed reading fields, ``ok`` and ``error``."""
-    parsed = parse_reading_value("value")
-    return messages.select(*keep, *(c.alias(n) for n, c in parsed.items()))

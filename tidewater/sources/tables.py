@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 READINGS_SCHEMA = (
@@ -41,9 +43,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Replay table ``name`` as a stream of its files, oldest first."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(folder, name))
-    )
+    """Replay table ``name`` as a stream of its files, oldest first.
+
+    A table stored as a folder of files is streamed file by file; a table stored as one
+    file is streamed from its parent folder with a file-name filter.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path.replace("file:", "", 1) if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(os.path.dirname(local))
+    return reader.parquet(path)

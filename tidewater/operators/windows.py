@@ -28,10 +28,21 @@ def window_starts(t: Column, size: int, slide: int | None = None, offset: int =
 
 
 def with_window(df: DataFrame, t: Column, size: int, slide: int | None = None, offset: int = 0) -> DataFrame:
-    """One row per (row, window holding it) with the window start in column ``_wstart``."""
+    """One row per (row, window holding it) with the window start in column ``_wstart``.
+
+    Sliding windows explode a literal array of slide counts and filter with a plain
+    predicate, which keeps the whole step inside generated code.
+    """
     if slide is None or slide == size:
         return df.withColumn(START, floor_to(t, size, offset))
-    return df.withColumn(START, F.explode(window_starts(t, size, slide, offset)))
+    count = -(-size // slide)
+    steps = F.array(*[F.lit(k) for k in range(count)])
+    out = df.withColumn("_k", F.explode(steps)).withColumn(
+        START, floor_to(t, slide, offset) - F.col("_k") * F.lit(slide)
+    )
+    if size % slide:
+        out = out.where(F.col(START) + F.lit(size) > t)
+    return out.drop("_k")
 
 
 def to_timestamp(v: Column, unit: str) -> Column:

@@ -56,21 +56,19 @@ class LabelledRangeReader(DataSourceReader):
 
 
 class LabelledRangeStreamReader(DataSourceStreamReader):
-    """Offers ``rows_per_batch`` new indexes per micro-batch until ``n`` is reached."""
+    """Offers indexes ``0..n-1``; each micro-batch reads the range between two committed
+    offsets, split over the partitions, so a restart resumes after the last commit."""
 
     def __init__(self, options):
         self.n = int(options.get("n", "0"))
         self.partitions_wanted = int(options.get("partitions", "1"))
         self.prefix = options.get("prefix", "")
-        self.step = int(options.get("rowsPerBatch", "100000"))
-        self.current = 0
 
     def initialOffset(self):
         return {"index": 0}
 
     def latestOffset(self):
-        self.current = min(self.n, self.current + self.step)
-        return {"index": self.current}
+        return {"index": self.n}
 
     def partitions(self, start, end):
         lo, hi = start["index"], end["index"]

@@ -97,3 +97,48 @@ def test_stateful_jump_alerts_equal_batch(spark, tiny):
     run(q)
     got = spark.read.parquet(f"{base}/out")
     assert same(got.select("seq", "sensor_id", "vc", "prev"), ordered.jump_alerts(spark.read.parquet(src)))
+
+
+def _with_sentinel(spark, src, folder, parts):
+    """Stage readings in arrival order plus one far-future reading that closes every window."""
+    stage_files(src, folder, parts, "seq")
+    # made-up sentinel reading, removed from the collected results
+    sentinel = spark.createDataFrame(
+        [(9 * 10**18, "sentinel", 4 * 10**12, 1, None, "gw-99")], SCHEMAS["readings"]
+    ).toPandas()
+    import pyarrow as pa
+
+    table = pa.Table.from_pandas(sentinel, preserve_index=False).cast(pq.read_schema(src))
+    path = os.path.join(folder, f"part-{parts:04d}.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + parts, 1_700_000_000 + parts))
+
+
+def test_builtin_window_stream_equals_batch(spark, tiny):
+    from tidewater.operators import windows
+    from tidewater.streaming import windows as stream_windows
+
+    base = tempfile.mkdtemp(prefix="win-")
+    src = f"{tiny}/readings.parquet"
+    _with_sentinel(spark, src, f"{base}/in", 3)
+    out = stream_windows.window_counts_stream(stream_of(spark, f"{base}/in", "readings"), delay="3 days")
+    q = out.writeStream.format("parquet").option("path", f"{base}/out").option(
+        "checkpointLocation", f"{base}/cp").outputMode("append").trigger(availableNow=True).start()
+    run(q)
+    got = spark.read.parquet(f"{base}/out").where("sensor_id <> 'sentinel'")
+    assert same(got, windows.tumbling_window(spark.read.parquet(src)))
+
+
+def test_top_n_stream_equals_batch(spark, tiny):
+    from tidewater.operators import topn
+    from tidewater.streaming import windows as stream_windows
+
+    base = tempfile.mkdtemp(prefix="topn-")
+    src = f"{tiny}/readings.parquet"
+    _with_sentinel(spark, src, f"{base}/in", 3)
+    out = stream_windows.window_top_n_stream(stream_of(spark, f"{base}/in", "readings"), delay="3 days")
+    q = out.writeStream.format("parquet").option("path", f"{base}/out").option(
+        "checkpointLocation", f"{base}/cp").outputMode("append").trigger(availableNow=True).start()
+    run(q)
+    got = spark.read.parquet(f"{base}/out").where("window_end < 4000000000000")
+    assert same(got, topn.window_top_n(spark.read.parquet(src)))

@@ -24,6 +24,11 @@ def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_millis(_c(ms))
 
 
+def epoch_s_to_timestamp(s: Column | str) -> Column:
+    """Epoch seconds to a TIMESTAMP instant."""
+    return F.timestamp_seconds(_c(s))
+
+
 def floor_to(t: Column | str, size: int, offset: int = 0) -> Column:
     """Largest ``offset + k * size`` at or below ``t`` (integers; negative times included)."""
     c = _c(t)

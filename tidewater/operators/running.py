@@ -98,6 +98,13 @@ def running_avg(readings: DataFrame, rows_per_bucket: int | None = None) -> Data
     return r.select("seq", "sensor_id", "n", (F.col("vc_sum") / F.col("n")).cast("double").alias("vc_avg"))
 
 
+def running_reduce(readings: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """The reduce form: the first reading of a sensor passes through, later ones carry the
+    running sum of ``vc`` and keep the first reading's ``ts``."""
+    r = running_stats(complete_readings(readings), rows_per_bucket=rows_per_bucket)
+    return r.select("seq", "sensor_id", F.col("first_ts").alias("ts"), F.col("vc_sum").alias("vc"))
+
+
 def running_total(readings: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """Key and total so far, the reducing-state form of :func:`running_sum`."""
     r = running_stats(complete_readings(readings), rows_per_bucket=rows_per_bucket)

@@ -155,3 +155,11 @@ def window_summary(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
     return agg.select(
         "sensor_id", *bounds(size_ms, "ms"), "n", "vc_sum", "vc_min", "vc_max", "vc_avg", report.alias("report")
     )
+
+
+def window_aggregate(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
+    """The sum of each sensor window rendered as a labelled string (incremental aggregate)."""
+    rows = with_window(_complete(readings), F.col("ts"), size_ms)
+    agg = rows.groupBy("sensor_id", START).agg(F.sum(F.col("vc").cast("bigint")).alias("vc_sum"))
+    label = F.concat(F.lit("sum of levels: "), F.col("vc_sum").cast("string"))
+    return agg.select("sensor_id", *bounds(size_ms, "ms"), label.alias("result"))

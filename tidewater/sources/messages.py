@@ -72,3 +72,31 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "parti
         ok.alias("ok"),
         "error",
     )
+
+
+def parse_records(lines: DataFrame, schema: str, column: str = "line", sep: str = ",") -> DataFrame:
+    """Parse ``sep``-separated text into the typed fields of ``schema`` (a DDL string).
+
+    Fields are taken in order; extra fields are ignored; a missing or unparsable field makes
+    the row a reject with ``error`` naming the first bad field. Strings are kept as they are.
+    """
+    from pyspark.sql.types import StringType, StructType
+
+    struct = StructType.fromDDL(schema)
+    staged = lines.withColumn("_f", F.split(F.col(column), sep, -1))
+    values, error = [], None
+    for i, field in enumerate(struct.fields):
+        raw = F.get(F.col("_f"), i)
+        if isinstance(field.dataType, StringType):
+            v = raw
+            bad = raw.isNull()
+        else:
+            v = raw.try_cast(field.dataType)
+            bad = v.isNull() | ~raw.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+        values.append(v.alias(field.name))
+        error = F.when(bad, F.lit(field.name)) if error is None else error.when(bad, F.lit(field.name))
+    staged = staged.select("*", *values, error.alias("error"))
+    ok = F.col("error").isNull()
+    return staged.select(
+        *[F.when(ok, F.col(f.name)).alias(f.name) for f in struct.fields], ok.alias("ok"), "error", F.col(column)
+    )

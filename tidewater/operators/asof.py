@@ -33,8 +33,11 @@ def latest_at_or_before(
     u = ev.unionByName(ct, allowMissingColumns=True)
     b = scan.add_bucket(u, F.col("_t"), rows_per_bucket)
     inner = b.withColumn("_in", F.max("_cand").over(scan.slice_window(keys, ["_t", "_kind"])))
-    # every bucket gets a summary row, also those holding only events
-    summary = b.groupBy(*keys, scan.BUCKET).agg(F.max("_cand").alias("_bmax"))
+    # every slice needs a summary row, also those holding only events: the slice list is a
+    # cheap hash aggregate, and only control rows enter the struct aggregate
+    slices = b.select(*keys, scan.BUCKET).distinct()
+    control_max = b.where(F.col("_kind") == 0).groupBy(*keys, scan.BUCKET).agg(F.max("_cand").alias("_bmax"))
+    summary = slices.join(control_max, [*keys, scan.BUCKET], "left")
     carry = summary.select(*keys, scan.BUCKET, F.max("_bmax").over(scan.earlier_buckets(keys)).alias("_cmax"))
     j = scan.join_carry(inner.where(F.col("_kind") == 1), carry, keys)
     return j.withColumn("_asof", F.greatest("_in", "_cmax")).drop("_in", "_cmax", "_cand", "_t", "_kind", scan.BUCKET)

@@ -85,7 +85,17 @@ def jump_alerts_ttl(
     # max over (seq, ...) is the latest qualifying row
     cand = F.when(F.col("vc") < F.lit(low), F.struct(F.col("seq").alias("s"), F.col("_at").alias("at"), F.col("vc").alias("v")))
     inner = rows.withColumn("_in", F.max(cand).over(scan.slice_window_before(keys, ["seq"])))
-    summary = rows.groupBy("sensor_id", scan.BUCKET).agg(F.max(cand).alias("_b"))
+    # seq is unique, so the latest candidate's fields come from numeric max_by aggregates,
+    # which hash-aggregate; the struct is rebuilt on the small summary
+    low_row = F.col("vc") < F.lit(low)
+    summary = rows.groupBy("sensor_id", scan.BUCKET).agg(
+        F.max(F.when(low_row, F.col("seq"))).alias("_s"),
+        F.max_by(F.when(low_row, F.col("_at")), F.when(low_row, F.col("seq"))).alias("_a"),
+        F.max_by(F.when(low_row, F.col("vc")), F.when(low_row, F.col("seq"))).alias("_v"),
+    ).select(
+        "sensor_id", scan.BUCKET,
+        F.when(F.col("_s").isNotNull(), F.struct(F.col("_s").alias("s"), F.col("_a").alias("at"), F.col("_v").alias("v"))).alias("_b"),
+    )
     carry = summary.select("sensor_id", scan.BUCKET, F.max("_b").over(scan.earlier_buckets(keys)).alias("_c"))
     j = scan.join_carry(inner, carry, keys)
     base = F.greatest("_in", "_c")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import formatting, ingest, ordered, routing, tables, topn, udfs
 from tidewater.operators.asof import threshold_alerts
-from tidewater.plans.session import fresh_dir
+from tidewater.plans.session import fresh_dir, written
 from tidewater.sources.messages import parse_messages
 from tidewater.sources.tables import read_table, table_path
 
@@ -87,9 +87,20 @@ def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_messages(read_table(spark, folder, "sensor_messages")).select(
-        "topic", "partition", "offset", "sensor_id", "ts", "vc", "ok", "error"
+    """Accepted readings and rejects (raw value and reason) written as two tables; the
+    result is both read back as one parse outcome per message."""
+    parsed = parse_messages(
+        read_table(spark, folder, "sensor_messages"), keep=("topic", "partition", "offset", "value")
     )
+    keys = ["topic", "partition", "offset"]
+    accepted = written(parsed.where("ok").select(*keys, "sensor_id", "ts", "vc"), "accepted_readings")
+    rejected = written(ingest.rejects(parsed), "rejected_messages")
+    ok = accepted.select(*keys, "sensor_id", "ts", "vc", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("error"))
+    bad = rejected.select(
+        *keys, F.lit(None).cast("string").alias("sensor_id"), F.lit(None).cast("bigint").alias("ts"),
+        F.lit(None).cast("int").alias("vc"), F.lit(False).alias("ok"), "error",
+    )
+    return ok.unionByName(bad)
 
 
 def window_top_n(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import topn, udfs, words
+from tidewater.plans.session import fresh_dir, written
 from tidewater.sources.tables import read_table
 
 
@@ -17,11 +18,24 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return words.word_count(_lines(spark, folder))
+    """Final word counts, written as a table."""
+    return written(words.word_count(_lines(spark, folder)), "word_counts")
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return words.running_word_count(_lines(spark, folder))
+    """Running counts from the lines read as a stream; each word's count lives in state."""
+    from tidewater.streaming import jobs as streams
+    from tidewater.streaming import sinks
+    from tidewater.sources.tables import stream_table
+
+    base = fresh_dir(spark, "running_word_count")
+    q = (
+        streams.running_word_count_stream(stream_table(spark, folder, "text_lines"))
+        .writeStream.format("parquet").option("path", f"{base}/out")
+        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
+    )
+    sinks.run_to_end(q)
+    return spark.read.schema("line_id BIGINT, pos INT, word STRING, running_count BIGINT").parquet(f"{base}/out")
 
 
 def word_window_top_n(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import lateness, sessions, windows
+from tidewater.plans.session import written
 from tidewater.sources.tables import read_table
 
 
@@ -61,11 +62,13 @@ def dynamic_session_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lateness_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return lateness.lateness_audit(_readings(spark, folder))
+    """The labelled log, written as a table."""
+    return written(lateness.lateness_audit(_readings(spark, folder)), "lateness_audit")
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return lateness.late_rows(_readings(spark, folder))
+    """The late rows, written to their own table."""
+    return written(lateness.late_rows(_readings(spark, folder)), "late_rows")
 
 
 def window_in_order(spark: SparkSession, folder: str) -> DataFrame:

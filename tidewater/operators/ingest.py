@@ -18,10 +18,12 @@ MAIN_TOPIC = "sensor-readings"
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """Keep the first delivery (smallest ``seq``) of each (sensor_id, ts, vc, source);
     nulls compare equal, as grouping does."""
-    first = F.min(F.struct("seq", "arrival_time")).alias("_first")
-    g = readings.groupBy("sensor_id", "ts", "vc", "source").agg(first)
-    return g.select(F.col("_first.seq").alias("seq"), "sensor_id", "ts", "vc",
-                    F.col("_first.arrival_time").alias("arrival_time"), "source")
+    # seq is unique, so min(seq) and min_by(arrival_time, seq) name the same row; both
+    # are numeric aggregates that Spark combines in a hash map before the shuffle
+    g = readings.groupBy("sensor_id", "ts", "vc", "source").agg(
+        F.min("seq").alias("seq"), F.min_by("arrival_time", "seq").alias("arrival_time")
+    )
+    return g.select("seq", "sensor_id", "ts", "vc", "arrival_time", "source")
 
 
 def latest_level(readings: DataFrame) -> DataFrame:

@@ -40,3 +40,15 @@ def ensure_local_parent(path: str) -> None:
     """Create the parent of a local path (remote stores need no folders)."""
     if is_local_path(path):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+
+
+def written(df, name: str):
+    """Write ``df`` as a Parquet table in a new shared folder and return it read back.
+
+    Reading the written table back also cuts the lineage: later steps start from files
+    in shared storage, not from a recomputation.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators import ingest
+from tidewater.functions.text import split_words
 from tidewater.operators.words import tokenize
 from tidewater.sources.messages import committed, parse_messages
 from tidewater.streaming import sinks
@@ -110,3 +111,29 @@ def jump_alerts_stream(readings: DataFrame, limit: int = 10) -> DataFrame:
     return rows.groupBy("sensor_id").applyInPandasWithState(
         fold, JUMP_OUTPUT, JUMP_STATE, "append", GroupStateTimeout.NoTimeout
     )
+
+
+RUNNING_WORDS_OUTPUT = "line_id LONG, pos INT, word STRING, running_count LONG"
+
+
+def running_word_count_stream(lines: DataFrame) -> DataFrame:
+    """Each word occurrence with the word's count so far, on a stream.
+
+    Per-word state holds the count; a word's rows of one micro-batch are numbered in
+    ``(received_at, line_id, pos)`` order, so the running counts continue across batches.
+    """
+    occurrences = lines.where(F.col("line").isNotNull()).select(
+        "line_id", "received_at", F.posexplode(split_words("line")).alias("pos", "word")
+    ).withColumn("pos", F.col("pos").cast("int"))
+
+    def fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(chunks)).sort_values(["received_at", "line_id", "pos"])
+        before = state.get[0] if state.exists else 0
+        counts = before + pd.RangeIndex(1, len(batch) + 1).to_numpy()
+        state.update((int(before + len(batch)),))
+        yield pd.DataFrame({"line_id": batch["line_id"].to_numpy(), "pos": batch["pos"].to_numpy(),
+                            "word": key[0], "running_count": counts})
+
+    return occurrences.groupBy("word").applyInPandasWithState(
+        fold, RUNNING_WORDS_OUTPUT, "count LONG", "append", GroupStateTimeout.NoTimeout
+    )

@@ -34,3 +34,15 @@ def sensor_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
     return running.sensor_daily_profile(read_table(spark, folder, "readings"))
+
+
+def running_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    return running.running_reduce(read_table(spark, folder, "readings"))
+
+
+def running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return running.running_total(read_table(spark, folder, "readings"))
+
+
+def value_histogram_running(spark: SparkSession, folder: str) -> DataFrame:
+    return running.value_histogram_running(read_table(spark, folder, "readings"))

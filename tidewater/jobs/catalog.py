@@ -95,4 +95,8 @@ JOBS = {
     "ingest_readings_upsert": outputs.ingest_readings_upsert,
     "latest_level_upsert": outputs.latest_level_upsert,
     "top_levels_from_messages": outputs.top_levels_from_messages,
+    "running_reduce": aggregates.running_reduce,
+    "running_total": aggregates.running_total,
+    "value_histogram_running": aggregates.value_histogram_running,
+    "window_aggregate": windows.window_aggregate,
 }

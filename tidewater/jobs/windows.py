@@ -85,3 +85,7 @@ def window_allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_progress(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.source_progress(_readings(spark, folder))
+
+
+def window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_aggregate(_readings(spark, folder))

@@ -142,3 +142,20 @@ def test_top_n_stream_equals_batch(spark, tiny):
     run(q)
     got = spark.read.parquet(f"{base}/out").where("window_end < 4000000000000")
     assert same(got, topn.window_top_n(spark.read.parquet(src)))
+
+
+def test_alert_job_stream_resumes_without_repeats(spark, sf001):
+    from tidewater.operators.alerts import sensor_alerts
+    from tidewater.streaming import alerts
+
+    base = tempfile.mkdtemp(prefix="alerts-")
+    src = f"{sf001}/readings.parquet"
+    thresholds = spark.read.parquet(f"{sf001}/thresholds.parquet")
+    stage_files(src, f"{base}/in", 6, "seq", 0, 3)
+    run(alerts.start_alert_job(stream_of(spark, f"{base}/in", "readings"), thresholds, f"{base}/job"))
+    stage_files(src, f"{base}/in", 6, "seq", 3, 6)
+    run(alerts.start_alert_job(stream_of(spark, f"{base}/in", "readings"), thresholds, f"{base}/job"))
+    got = alerts.read_alerts(spark, f"{base}/job")
+    want = sensor_alerts(spark.read.parquet(src), thresholds)
+    assert got.count() == got.distinct().count()
+    assert same(got, want)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import formatting, ingest, ordered, routing, tables, topn, udfs
-from tidewater.operators.asof import threshold_alerts
+from tidewater.operators import formatting, ingest, routing, tables, topn, udfs
 from tidewater.plans.session import fresh_dir, written
 from tidewater.sources.messages import parse_messages
 from tidewater.sources.tables import read_table, table_path
@@ -152,17 +151,15 @@ def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_alert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Jump, threshold and silence alerts in one table, written partitioned by kind."""
-    readings = _readings(spark, folder)
-    jump = ordered.jump_alerts(readings).select(F.lit("jump").alias("kind"), "seq", "sensor_id", "vc")
-    over = threshold_alerts(readings, read_table(spark, folder, "thresholds")).select(
-        F.lit("threshold").alias("kind"), "seq", "sensor_id", "vc"
-    )
-    silence = ordered.arrival_timers(readings).select(
-        F.lit("silence").alias("kind"), "seq", "sensor_id", F.lit(None).cast("int").alias("vc")
-    )
-    out = fresh_dir(spark, "alerts")
-    jump.unionByName(over).unionByName(silence).write.mode("overwrite").partitionBy("kind").parquet(out)
-    return spark.read.schema("seq BIGINT, sensor_id STRING, vc INT, kind STRING").parquet(out).select(
-        "kind", "seq", "sensor_id", "vc"
-    )
+    """The alerting job run as a checkpointed stream over the readings log; alerts are
+    written per batch, partitioned by kind, and read back."""
+    from tidewater.sources.tables import stream_table
+    from tidewater.streaming import alerts
+    from tidewater.streaming.sinks import run_to_end
+
+    base = fresh_dir(spark, "alerts")
+    thresholds = read_table(spark, folder, "thresholds")
+    run_to_end(alerts.start_alert_job(stream_table(spark, folder, "readings"), thresholds, base))
+    return spark.read.schema("kind STRING, seq BIGINT, sensor_id STRING, vc INT, batch_id BIGINT").parquet(
+        f"{base}/alerts"
+    ).select("kind", "seq", "sensor_id", "vc")

@@ -29,24 +29,29 @@ def _reading_count(spark: SparkSession, folder: str) -> int:
 
 
 def generate_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """One labelled row per index below the readings row count."""
     return generators.generate_sequence(spark, _reading_count(spark, folder), prefix="row-")
 
 
 def generate_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The random sensor table: sequential ts with random id and level, one row per reading."""
     return generators.generate_table(spark, _reading_count(spark, folder), seed=42)
 
 
 def custom_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled records from the user-written partitioned reader, one per reading."""
     n = _reading_count(spark, folder)
     return custom.labelled_range(spark, n, partitions=spark.sparkContext.defaultParallelism, prefix="rec-")
 
 
 def sql_source_to_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Generated rows inserted by SQL into a declared sink table, read back."""
     source = generators.generate_table(spark, _reading_count(spark, folder), seed=42)
     return tables.insert_source_into_sink(spark, source, fresh_dir(spark, "sql_sink"))
 
 
 def write_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings written as id,ts,vc text lines into rolling files, read back."""
     out = fresh_dir(spark, "text_files")
     files.write_text(files.reading_lines(_readings(spark, folder)), out, max_rows_per_file=1000)
     return spark.read.text(out).select(F.col("value").alias("line"))
@@ -71,6 +76,7 @@ def write_jdbc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings written through the user row writer and read back."""
     out = fresh_dir(spark, "row_store")
     writer.register(spark)
     rows = _readings(spark, folder).select(F.col("sensor_id").alias("id"), "ts", "vc")
@@ -79,6 +85,7 @@ def custom_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """All readings and high readings written under their labels, read back."""
     readings = _readings(spark, folder).select("seq", "sensor_id", "ts", "vc")
     out = fresh_dir(spark, "labelled")
     files.write_labelled({"main": readings, "high": readings.where(F.col("vc") > 100)}, out)
@@ -94,6 +101,7 @@ def write_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resumable_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word totals kept by a checkpointed stream over the text lines, read back."""
     base = fresh_dir(spark, "word_totals")
     q = streams.start_resumable_word_count(stream_table(spark, folder, "text_lines"), f"{base}/totals", f"{base}/checkpoint")
     sinks.run_to_end(q)
@@ -113,6 +121,7 @@ def kafka_ingest_committed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_readings_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Committed messages parsed, bad ones quarantined, upserted by (sensor, ts) as a stream."""
     base = fresh_dir(spark, "ingest")
     q = streams.start_message_ingest(
         stream_table(spark, folder, "sensor_messages"), f"{base}/readings", f"{base}/quarantine", f"{base}/checkpoint"
@@ -124,6 +133,7 @@ def ingest_readings_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_level_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's latest reading by event time, upserted by a stream, read back."""
     base = fresh_dir(spark, "latest_level")
     q = streams.start_latest_level(stream_table(spark, folder, "readings"), f"{base}/table", f"{base}/checkpoint")
     sinks.run_to_end(q)

@@ -16,14 +16,17 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading's sensor id."""
     return routing.project_ids(_readings(spark, folder))
 
 
 def filter_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of exactly sensor_1."""
     return routing.filter_sensor(_readings(spark, folder))
 
 
 def expand_conditional(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of sensor_1 as their level; all others as time then level, as text."""
     return routing.expand_conditional(_readings(spark, folder))
 
 
@@ -43,11 +46,13 @@ def route_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings written with all rows of a sensor in one of 200 partitions, read back with the partition."""
     out = fresh_dir(spark, "clustered")
     return routing.write_with_partition_ids(routing.cluster_by_key(_readings(spark, folder)), out)
 
 
 def rebalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings spread evenly over 200 partitions whatever the skew, read back with the partition."""
     out = fresh_dir(spark, "rebalanced")
     return routing.write_with_partition_ids(routing.rebalance(_readings(spark, folder), mode="round_robin"), out)
 
@@ -62,26 +67,32 @@ def shard_by_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per string-hash shard of the sensor id and their share, to report skew."""
     return routing.shard_counts(_readings(spark, folder))
 
 
 def union_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and parsed broker messages merged and tagged by origin."""
     return routing.union_all(_readings(spark, folder), parse_messages(read_table(spark, folder, "sensor_messages")))
 
 
 def co_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Text lines and levels as text merged into one labelled table."""
     return routing.co_map(read_table(spark, folder, "text_lines"), _readings(spark, folder))
 
 
 def format_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Display strings of readings."""
     return formatting.format_records(_readings(spark, folder))
 
 
 def format_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Event and arrival times as UTC text at millisecond and second precision."""
     return formatting.format_time(_readings(spark, folder))
 
 
 def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first delivery of each re-sent reading; nothing else removed."""
     return ingest.dedupe_readings(_readings(spark, folder))
 
 
@@ -103,18 +114,22 @@ def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_top_n(spark: SparkSession, folder: str) -> DataFrame:
+    """The two most frequent levels across all sensors per sliding event-time window."""
     return topn.window_top_n(_readings(spark, folder))
 
 
 def window_top_n_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The sliding-window level ranking as one text report per window."""
     return topn.window_top_n_report(_readings(spark, folder))
 
 
 def table_agg_top2(spark: SparkSession, folder: str) -> DataFrame:
+    """The two largest positive scores with their ranks."""
     return topn.table_agg_top2(read_table(spark, folder, "scores"))
 
 
 def weighted_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person, the weighted average score by SQL with 64-bit sums."""
     return udfs.weighted_avg(read_table(spark, folder, "scores"))
 
 
@@ -126,15 +141,18 @@ def udf_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_create_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared id, ts, vc table over the readings files, selected by SQL."""
     return tables.declare_readings_table(spark, table_path(folder, "readings"), "sensor_table")
 
 
 def sql_view_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The renamed readings view filtered to one sensor by a SQL query."""
     view = tables.readings_view(_readings(spark, folder), "sensor_view")
     return tables.view_query(spark, view, "sensor_1")
 
 
 def map_with_setup(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings mapped by a function with per-task setup and teardown that sees its task index."""
     return udfs.map_with_setup(
         _readings(spark, folder).select("seq", "sensor_id"),
         udfs.prefix_mapper("sensor:"),

@@ -14,6 +14,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per word occurrence with its position in the line."""
     return words.tokenize(_lines(spark, folder))
 
 
@@ -39,6 +40,7 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_window_top_n(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent non-empty words per hour of arrival."""
     return topn.word_window_top_n(_lines(spark, folder))
 
 
@@ -52,8 +54,10 @@ def _split_sql(spark: SparkSession, folder: str, outer: bool) -> DataFrame:
 
 
 def udtf_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and UTF-16 lengths from the registered split table function, lateral join."""
     return _split_sql(spark, folder, outer=False)
 
 
 def udtf_split_outer(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with lines that yield no word kept as one null row."""
     return _split_sql(spark, folder, outer=True)

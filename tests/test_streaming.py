@@ -159,3 +159,16 @@ def test_alert_job_stream_resumes_without_repeats(spark, sf001):
     want = sensor_alerts(spark.read.parquet(src), thresholds)
     assert got.count() == got.distinct().count()
     assert same(got, want)
+
+
+def test_running_word_count_stream_across_batches(spark, tiny):
+    from tidewater.operators.words import running_word_count
+
+    base = tempfile.mkdtemp(prefix="rwc-")
+    src = f"{tiny}/text_lines.parquet"
+    stage_files(src, f"{base}/in", 4, "received_at", 0, 2)
+    run(streams.start_running_word_count(stream_of(spark, f"{base}/in", "text_lines"), f"{base}/job"))
+    stage_files(src, f"{base}/in", 4, "received_at", 2, 4)
+    run(streams.start_running_word_count(stream_of(spark, f"{base}/in", "text_lines"), f"{base}/job"))
+    got = sinks.read_appended(spark, f"{base}/job/out", streams.RUNNING_WORDS_SCHEMA)
+    assert same(got, running_word_count(spark.read.parquet(src)))

@@ -24,19 +24,14 @@ def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Running counts from the lines read as a stream; each word's count lives in state."""
+    """Running counts from the lines read as a stream; word totals carry across batches."""
+    from tidewater.sources.tables import stream_table
     from tidewater.streaming import jobs as streams
     from tidewater.streaming import sinks
-    from tidewater.sources.tables import stream_table
 
     base = fresh_dir(spark, "running_word_count")
-    q = (
-        streams.running_word_count_stream(stream_table(spark, folder, "text_lines"))
-        .writeStream.format("parquet").option("path", f"{base}/out")
-        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
-    )
-    sinks.run_to_end(q)
-    return spark.read.schema("line_id BIGINT, pos INT, word STRING, running_count BIGINT").parquet(f"{base}/out")
+    sinks.run_to_end(streams.start_running_word_count(stream_table(spark, folder, "text_lines"), base))
+    return sinks.read_appended(spark, f"{base}/out", streams.RUNNING_WORDS_SCHEMA)
 
 
 def word_window_top_n(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators import ingest
-from tidewater.functions.text import split_words
+from tidewater.operators.ordered import row_numbers
 from tidewater.operators.words import tokenize
 from tidewater.sources.messages import committed, parse_messages
 from tidewater.streaming import sinks
@@ -113,27 +113,49 @@ def jump_alerts_stream(readings: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-RUNNING_WORDS_OUTPUT = "line_id LONG, pos INT, word STRING, running_count LONG"
+RUNNING_WORDS_SCHEMA = "line_id BIGINT, pos INT, word STRING, running_count BIGINT"
+TOTALS_SCHEMA = "word STRING, count BIGINT"
 
 
-def running_word_count_stream(lines: DataFrame) -> DataFrame:
-    """Each word occurrence with the word's count so far, on a stream.
+def running_word_count_batch(batch: DataFrame, batch_id: int, base: str) -> None:
+    """One micro-batch of the streaming running word count, all in the JVM.
 
-    Per-word state holds the count; a word's rows of one micro-batch are numbered in
-    ``(received_at, line_id, pos)`` order, so the running counts continue across batches.
+    Occurrences are numbered per word with the bucketed scan (so a frequent word is split
+    over many tasks) and offset by the word's total before this batch, read from the
+    totals the previous batch wrote. Outputs and totals go to folders named after the
+    batch, so a re-run batch replaces its own output.
     """
-    occurrences = lines.where(F.col("line").isNotNull()).select(
-        "line_id", "received_at", F.posexplode(split_words("line")).alias("pos", "word")
-    ).withColumn("pos", F.col("pos").cast("int"))
+    spark = batch.sparkSession
+    words = tokenize(batch, ("line_id", "received_at")).withColumn("_at", F.unix_micros("received_at"))
+    numbered = row_numbers(words, ["word"], ["_at", "line_id", "pos"], name="_r")
+    if batch_id == 0:
+        before = spark.createDataFrame([], TOTALS_SCHEMA)
+    else:
+        before = spark.read.schema(TOTALS_SCHEMA).parquet(f"{base}/totals/{sinks.BATCH_COLUMN}={batch_id - 1}")
+    out = numbered.join(before, "word", "left").select(
+        "line_id", "pos", "word", (F.col("_r") + F.coalesce("count", F.lit(0))).alias("running_count")
+    )
+    sinks.write_batch(out, f"{base}/out", batch_id)
+    added = words.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    totals = before.join(added, "word", "full").select(
+        "word", (F.coalesce("count", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("count")
+    )
+    sinks.write_batch(totals, f"{base}/totals", batch_id)
 
-    def fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(chunks)).sort_values(["received_at", "line_id", "pos"])
-        before = state.get[0] if state.exists else 0
-        counts = before + pd.RangeIndex(1, len(batch) + 1).to_numpy()
-        state.update((int(before + len(batch)),))
-        yield pd.DataFrame({"line_id": batch["line_id"].to_numpy(), "pos": batch["pos"].to_numpy(),
-                            "word": key[0], "running_count": counts})
-
-    return occurrences.groupBy("word").applyInPandasWithState(
-        fold, RUNNING_WORDS_OUTPUT, "count LONG", "append", GroupStateTimeout.NoTimeout
+
+def start_running_word_count(lines: DataFrame, base: str, trigger: dict | None = None):
+    """Run the running word count over a stream of lines; results land in ``base/out``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            running_word_count_batch(batch, batch_id, base)
+        finally:
+            batch.unpersist()
+
+    return (
+        lines.writeStream.option("checkpointLocation", f"{base}/checkpoint")
+        .foreachBatch(run)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.functions import split_words, string_hash, utf16_length
 from tidewater.functions.hashing import register_string_hash

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.jobs import outputs, readings
 from tidewater.operators import routing, udfs
-from tidewater.sinks import files, kafka, writer
+from tidewater.sinks import files, kafka
 from tidewater.sources import custom, generators
 from tests.test_functions import java_hash
 

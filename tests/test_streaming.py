@@ -3,7 +3,6 @@ and a stop and restart from the checkpoint neither loses nor repeats rows."""
 
 import os
 import tempfile
-import time
 
 import pyarrow.parquet as pq
 

@@ -45,10 +45,14 @@ def row_numbers(
     )
 
 
-def jump_alerts(readings: DataFrame, limit: int = 10, rows_per_bucket: int | None = None) -> DataFrame:
+def jump_alerts(
+    readings: DataFrame, limit: int = 10, rows_per_bucket: int | None = None, initial: DataFrame | None = None
+) -> DataFrame:
     """Readings whose level differs from the sensor's previous level by more than ``limit``.
 
-    The first reading of a sensor compares with 0. Columns ``seq, sensor_id, vc, prev``.
+    The first reading of a sensor compares with its level in ``initial`` (columns
+    ``sensor_id, last_vc``, e.g. state kept by a stream), else with 0.
+    Columns ``seq, sensor_id, vc, prev``.
     """
     rows = scan.add_bucket(_keyed(readings).select("seq", "sensor_id", "vc"), F.col("seq"), rows_per_bucket)
     keys = ["sensor_id"]
@@ -57,6 +61,11 @@ def jump_alerts(readings: DataFrame, limit: int = 10, rows_per_bucket: int | Non
     carry = summary.select(
         "sensor_id", scan.BUCKET, F.lag("_last").over(scan.bucket_order(keys)).alias("_carry")
     )
+    if initial is not None:
+        # only a key's first slice has no earlier slice; there the initial level applies
+        carry = carry.join(initial.select("sensor_id", "last_vc"), "sensor_id", "left").select(
+            "sensor_id", scan.BUCKET, F.coalesce("_carry", "last_vc").alias("_carry")
+        )
     j = scan.join_carry(inner, carry, keys)
     prev = F.coalesce("_lag", "_carry", F.lit(0))
     return j.where(F.abs(F.col("vc").cast("bigint") - prev) > F.lit(limit)).select(
@@ -107,13 +116,16 @@ def jump_alerts_ttl(
     )
 
 
-def arrival_timers(readings: DataFrame, timeout_ms: int = 10_000, rows_per_bucket: int | None = None) -> DataFrame:
+def arrival_timers(
+    readings: DataFrame, timeout_ms: int = 10_000, rows_per_bucket: int | None = None, horizon_us: int | None = None
+) -> DataFrame:
     """Silence alerts: each reading sets a deadline ``arrival_time + timeout`` that the
     sensor's next reading cancels. A deadline fires when the next reading arrives strictly
-    after it or, for the last reading, when it lies strictly before the latest arrival of
-    the whole table. Columns ``sensor_id, seq, deadline``.
+    after it or, for the last reading, when it lies strictly before the horizon: the latest
+    arrival of the whole table unless ``horizon_us`` (epoch microseconds) is given.
+    Columns ``sensor_id, seq, deadline``.
     """
-    horizon = readings.agg(F.max(F.unix_micros("arrival_time"))).first()[0]
+    horizon = horizon_us if horizon_us is not None else readings.agg(F.max(F.unix_micros("arrival_time"))).first()[0]
     rows = scan.add_bucket(
         _keyed(readings, need_vc=False).select("seq", "sensor_id", F.unix_micros("arrival_time").alias("_at")),
         F.col("seq"),

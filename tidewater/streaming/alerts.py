@@ -13,9 +13,10 @@ equals the batch definition over the whole log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators import ordered
 from tidewater.operators.asof import threshold_alerts
 from tidewater.streaming.sinks import BATCH_COLUMN
 
@@ -38,28 +39,24 @@ def alert_batch(batch: DataFrame, batch_id: int, thresholds: DataFrame, base: st
     clocks = [c for c in (clock_prev[0] if clock_prev else None, batch_clock) if c is not None]
     clock = max(clocks) if clocks else None
     timeout = timeout_ms * 1000
-    by_sensor = Window.partitionBy("sensor_id").orderBy("seq")
+    clock_lit = F.lit(clock).cast("bigint")
 
-    # jump alerts: the first level of a sensor in this batch compares with its stored level
-    levels = batch.where(F.col("sensor_id").isNotNull() & F.col("vc").isNotNull()).select("seq", "sensor_id", "vc")
-    levels = levels.join(state.select("sensor_id", "last_vc"), "sensor_id", "left")
-    prev = F.coalesce(F.lag("vc").over(by_sensor), F.col("last_vc"), F.lit(0))
-    jumps = levels.withColumn("prev", prev).where(F.abs(F.col("vc").cast("bigint") - F.col("prev")) > limit).select(
+    # jump alerts: a sensor's first level in this batch compares with its stored level;
+    # the bucketed scan keeps a hot sensor's rows spread over many tasks
+    jumps = ordered.jump_alerts(batch, limit, initial=state).select(
         F.lit("jump").alias("kind"), "seq", "sensor_id", "vc"
     )
 
     over = threshold_alerts(batch, thresholds).select(F.lit("threshold").alias("kind"), "seq", "sensor_id", "vc")
 
-    # silence: deadlines set in this batch and the one pending from earlier batches
-    rows = batch.where(F.col("sensor_id").isNotNull()).select(
-        "seq", "sensor_id", F.unix_micros("arrival_time").alias("at_us")
-    ).withColumn("next_us", F.lead("at_us").over(by_sensor))
+    # silence: deadlines set in this batch fire against the next reading or the clock;
+    # the deadline still pending from earlier batches fires against the first new reading
+    fired_now = (
+        ordered.arrival_timers(batch, timeout_ms, horizon_us=clock if clock is not None else -(2**62))
+        .select(F.lit("silence").alias("kind"), "seq", "sensor_id", F.lit(None).cast("int").alias("vc"))
+    )
+    rows = batch.where(F.col("sensor_id").isNotNull()).select("seq", "sensor_id", F.unix_micros("arrival_time").alias("at_us"))
     first_arrival = rows.groupBy("sensor_id").agg(F.min_by("at_us", "seq").alias("first_us"))
-    clock_lit = F.lit(clock).cast("bigint")
-    deadline = F.col("at_us") + F.lit(timeout)
-    fired_now = rows.where(
-        F.when(F.col("next_us").isNotNull(), F.col("next_us") > deadline).otherwise(deadline < clock_lit)
-    ).select(F.lit("silence").alias("kind"), "seq", "sensor_id", F.lit(None).cast("int").alias("vc"))
     pending = state.where(F.col("pending_us").isNotNull()).join(first_arrival, "sensor_id", "left")
     fired_pending = pending.where(
         F.when(F.col("first_us").isNotNull(), F.col("first_us") > F.col("pending_us"))
@@ -71,6 +68,7 @@ def alert_batch(batch: DataFrame, batch_id: int, thresholds: DataFrame, base: st
     alerts.write.mode("overwrite").partitionBy("kind").parquet(f"{base}/alerts/{BATCH_COLUMN}={batch_id}")
 
     # new state: last level, and the last reading's deadline while the clock has not passed it
+    levels = batch.where(F.col("sensor_id").isNotNull() & F.col("vc").isNotNull())
     last_level = levels.groupBy("sensor_id").agg(F.max_by("vc", "seq").alias("b_vc"))
     last_row = rows.groupBy("sensor_id").agg(F.max("seq").alias("b_seq"), F.max_by("at_us", "seq").alias("b_at"))
     merged = (

@@ -68,9 +68,9 @@ def shard_counts(readings: DataFrame, n: int = 2) -> DataFrame:
     """Rows per shard and their share of all counted rows, to report skew."""
     from pyspark.sql import Window
 
-    per = with_shard(readings.where(F.col("sensor_id").isNotNull()), n).groupBy("shard").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    # count per id first (combined in every task), so the hash runs once per distinct id
+    per_id = readings.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_n"))
+    per = with_shard(per_id, n).groupBy("shard").agg(F.sum("_n").alias("rows"))
     # one row per shard: the window over all of them is tiny
     return per.select("shard", "rows", (F.col("rows") / F.sum("rows").over(Window.partitionBy(F.lit(0)))).alias("share"))
 

@@ -171,3 +171,33 @@ def test_running_word_count_stream_across_batches(spark, tiny):
     run(streams.start_running_word_count(stream_of(spark, f"{base}/in", "text_lines"), f"{base}/job"))
     got = sinks.read_appended(spark, f"{base}/job/out", streams.RUNNING_WORDS_SCHEMA)
     assert same(got, running_word_count(spark.read.parquet(src)))
+
+
+def test_sequence_stream_rows(spark):
+    from tidewater.sources.generators import sequence_stream
+
+    base = tempfile.mkdtemp(prefix="rate-")
+    q = sequence_stream(spark, prefix="row-", rate=200).writeStream.format("parquet").option(
+        "path", f"{base}/out").option("checkpointLocation", f"{base}/cp").trigger(processingTime="1 second").start()
+    try:
+        for _ in range(60):
+            q.processAllAvailable()
+            if os.path.exists(f"{base}/out/_spark_metadata") and spark.read.parquet(f"{base}/out").count() >= 100:
+                break
+    finally:
+        q.stop()
+    rows = {r["index"]: r.value for r in spark.read.parquet(f"{base}/out").collect()}
+    assert len(rows) >= 100 and set(range(100)) <= set(rows)
+    assert all(v == f"row-{i}" for i, v in rows.items())
+
+
+def test_text_stream_commits_whole_batches(spark, tiny):
+    from tidewater.sinks import files
+
+    base = tempfile.mkdtemp(prefix="text-stream-")
+    src = f"{tiny}/readings.parquet"
+    stage_files(src, f"{base}/in", 3, "seq")
+    run(files.stream_text(files.reading_lines(stream_of(spark, f"{base}/in", "readings")), f"{base}/out",
+                          f"{base}/cp", max_rows_per_file=400))
+    back = spark.read.text(f"{base}/out")
+    assert same(back, files.reading_lines(spark.read.parquet(src)))

@@ -9,21 +9,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Folders made for local sessions that name no shared folder, by application id.
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system path, so it is read from the session.
-    Only a local-mode session without the setting gets a fresh private folder, which is
-    then recorded in the session so later calls agree.
+    Only a local-mode session without the setting gets a fresh private folder, which this
+    module remembers so that later calls in the same application agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        context = spark.sparkContext
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        path = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        path = _LOCAL_DIRS.get(context.applicationId)
+        if path is None:
+            path = _LOCAL_DIRS[context.applicationId] = tempfile.mkdtemp(prefix="tidewater-")
+            context.setCheckpointDir(path)
     return path.rstrip("/")
 
 

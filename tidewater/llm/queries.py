@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, packing, quality_ranking, quality_rules, sharding, token_counts, token_files
+from tidewater.llm import byte_bpe, packing, quality_ranking, quality_rules, sharding, token_counts, token_files, vector_join
 from tidewater.llm.texts import vocabulary_file
 from tidewater.sources.tables import read_table
 
@@ -67,3 +67,9 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training windows of 2,048 tokens."""
     docs = read_table(spark, folder, "documents")
     return packing.pack_documents(docs, vocabulary_file("word_bpe_49k.json"), end_id=1, capacity=WINDOW_TOKENS)
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all embeddings: links, component, and whether the vector stays."""
+    linked = vector_join.link_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))

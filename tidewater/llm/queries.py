@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, packing, quality_ranking, quality_rules, sharding, token_counts, token_files, vector_join
+from tidewater.llm import byte_bpe, ngram_join, packing, quality_ranking, quality_rules, sharding, token_counts, token_files, vector_join
 from tidewater.llm.texts import vocabulary_file
 from tidewater.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def vector_links(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all embeddings: links, component, and whether the vector stays."""
     linked = vector_join.link_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 90 % of their three-word shingles."""
+    return ngram_join.link_documents(read_table(spark, folder, "documents"), words_each=3, percent=90)

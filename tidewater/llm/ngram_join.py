@@ -38,6 +38,8 @@ BATCH_SHINGLES = 4_000_000
 REPORTED_COUNT = 3
 RARE_WORD = 20  # level of words that are not in the list: up to 1 in 2**20
 MOST_MATCHES = 8
+# Chance partners grow with the set, and so do the matches asked for.
+SHINGLES_PER_MATCH = 32
 LEVEL_BITS = 6
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -116,11 +118,12 @@ def needed(n: int, percent: int) -> int:
 
 
 def prefix_matches(ordered: np.ndarray, percent: int) -> int:
-    """How many prefix shingles partners must share, by the expected number of partners."""
+    """How many prefix shingles partners must share, by the expected number of chance partners."""
     n = len(ordered)
     first = ordered[: n - needed(n, percent) + 1]
     cost = float(np.exp2((first >> np.uint64(58)).astype("f8")).sum()) - len(first)
-    return max(1, min(MOST_MATCHES, needed(n, percent), 1 + int(math.log2(1 + cost / 64))))
+    asked = 1 + n // SHINGLES_PER_MATCH + int(math.log2(1 + cost / 64))
+    return max(1, min(MOST_MATCHES, needed(n, percent), asked))
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -222,19 +225,29 @@ def _sets(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.mapInArrow(run, "id BIGINT, shingles ARRAY<BIGINT>")
 
 
-def _can_match(percent: int) -> Column:
-    """Whether two sets that meet at places ``at`` of their prefixes can be similar enough.
+def _can_match(percent: int, at: Column, other_at: Column) -> Column:
+    """Whether two sets can be similar enough whose first shared shingles are at these places.
 
-    Of both sets together, ``percent / (100 + percent)`` must be shared. So only so many
-    shingles of either set may come before its m-th shared one.
+    Of both sets together, ``percent / (100 + percent)`` must be shared, so only so many
+    shingles of either set may come before the first shared one.
     """
     shared = F.ceil((F.col("n") + F.col("other_n")) * percent / (100.0 + percent) - 1e-9)
-    spare = F.least("matches", "other_matches")
-    return (F.col("at") - spare < F.col("n") - shared) & (F.col("other_at") - spare < F.col("other_n") - shared)
+    return (at <= F.col("n") - shared) & (other_at <= F.col("other_n") - shared)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+def _other(rows: DataFrame) -> DataFrame:
+    return rows.select("token", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "token"])
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets are similar enough.
+
+    Only the texts of documents in pairs are read into sets. Their ids are a table of known
+    size, so Spark broadcasts them where they are few and shuffles otherwise.
+    """
+    pairs = written(pairs, "pairs")
+    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-ids")
+    sets = written(_sets(docs.join(ids, "id", "left_semi"), words_each), "paired-sets")
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -243,8 +256,49 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
-def _other(rows: DataFrame) -> DataFrame:
-    return rows.select("token", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "token"])
+def _leader_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Each document with the leader of most of its prefix shingles, if it shares half of them.
+
+    A shingle's leader is the holder where it comes first: the one with the fewest rare
+    shingles before it, as changed copies have.
+    """
+    leaders = shared.groupBy("token").agg(F.min(F.struct("at", "id", "n", "matches")).alias("l")).select(
+        "token", F.col("l.id").alias("other_id"), F.col("l.at").alias("other_at"),
+        F.col("l.n").alias("other_n"), F.col("l.matches").alias("other_matches"),
+    )
+    led = shared.join(leaders, "token").where(F.col("id") != F.col("other_id"))
+    led = led.groupBy("id", "other_id", "n", "other_n", "matches").agg(
+        F.count(F.lit(1)).alias("common"), F.min("at").alias("at"), F.min("other_at").alias("other_at")
+    )
+    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100.0 - 1e-9) + F.col("matches")
+    return led.where((2 * F.col("common") >= prefix) & _can_match(percent, F.col("at"), F.col("other_at"))).groupBy(F.col("id").alias("a")).agg(
+        F.max(F.struct("common", "other_id"))["other_id"].alias("b")
+    )
+
+
+def _pairs_between_groups(shared: DataFrame, prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs in different groups that share as many prefix shingles as asked for.
+
+    Groups that meet at a shingle are found first, from one row for each group, so a shingle
+    whose holders are all in one group makes no pairs.
+    """
+    tokens = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    ends = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    tokens = written(tokens.join(ends.where(F.col("low") != F.col("high")).select("token"), "token"), "open-shingles")
+    held = tokens.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    meets = held.join(_other(held), "token").where(
+        (F.col("component") < F.col("other_component"))
+        & (F.col("most") * 100 >= F.col("other_least") * percent)
+        & (F.col("other_most") * 100 >= F.col("least") * percent)
+    ).select("token", "component", "other_component")
+    pairs = tokens.join(meets, ["token", "component"]).join(_other(tokens), ["token", "other_component"])
+    pairs = pairs.where(_can_match(percent, F.col("at"), F.col("other_at"))).select(
+        F.col("id").alias("a"), F.col("other_id").alias("b")
+    ).distinct()
+    a = prefixes.select(F.col("id").alias("a"), F.col("matches").alias("asked_a"), F.col("prefix").alias("of_a"))
+    b = prefixes.select(F.col("id").alias("b"), F.col("matches").alias("asked_b"), F.col("prefix").alias("of_b"))
+    enough = F.size(F.array_intersect("of_a", "of_b")) >= F.least("asked_a", "asked_b")
+    return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
 
 
 def link_documents(
@@ -264,50 +318,15 @@ def link_documents(
     prefixes = _prefixes(docs, _with_frequencies(facts, words_each), percent).where(F.col("n") > 0)
     prefixes = written(prefixes.join(equal.select("id"), "id"), "prefixes")
     tokens = prefixes.select("id", "n", "matches", F.posexplode("prefix").alias("at", "token"))
-    leader = F.min(F.struct("at", "id", "n", "matches"))
-    leaders = tokens.groupBy("token").agg(leader.alias("l"), F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1)
-    leaders = leaders.select(
-        "token", F.col("l.id").alias("other_id"), F.col("l.at").alias("other_at"),
-        F.col("l.n").alias("other_n"), F.col("l.matches").alias("other_matches"),
-    )
-    shared = written(tokens.join(leaders, "token"), "shared-shingles")
-    if shared.isEmpty():
-        components = None
-    else:
-        sets = written(_sets(docs.join(shared.select("id").distinct(), "id"), words_each), "candidate-sets")
-        led = shared.where((F.col("id") != F.col("other_id")) & _can_match(percent)).groupBy("id", "other_id").agg(
-            F.count(F.lit(1)).alias("common")
-        ).groupBy("id").agg(F.max(F.struct("common", "other_id"))["other_id"].alias("b"))
-        links = written(_verified(led.select(F.col("id").alias("a"), "b"), sets, percent), "leader-links")
-        groups = connected_components(links)
-
-        # shingles that still lie in two groups or more
-        tokens = shared.select("token", "id", "n", "matches", "at").join(groups, "id", "left")
-        tokens = tokens.withColumn("component", F.coalesce("component", "id"))
-        ends = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_tokens = written(
-            tokens.join(ends.where(F.col("low") != F.col("high")).select("token"), "token"), "open-shingles"
-        )
-        held = open_tokens.groupBy("token", "component").agg(
-            F.min("n").alias("least"), F.max("n").alias("most"), F.min("at").alias("at")
-        )
-        meets = held.join(_other(held), "token").where(
-            (F.col("component") < F.col("other_component"))
-            & (F.col("most") * 100 >= F.col("other_least") * percent) & (F.col("other_most") * 100 >= F.col("least") * percent)
-        ).select("token", "component", "other_component")
-        pairs = open_tokens.join(meets, ["token", "component"]).join(_other(open_tokens), ["token", "other_component"])
-        pairs = pairs.where(_can_match(percent)).groupBy(F.col("id").alias("a"), F.col("other_id").alias("b")).agg(
-            F.count(F.lit(1)).alias("common"), F.min(F.least("matches", "other_matches")).alias("asked")
-        ).where(F.col("common") >= F.col("asked")).select("a", "b")
-        components = connected_components(links.unionByName(_verified(pairs, sets, percent)))
+    several = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1)
+    shared = written(tokens.join(several.select("token"), "token"), "shared-shingles")
+    links = written(_verified(_leader_pairs(shared, percent), docs, words_each, percent), "leader-links")
+    pairs = _pairs_between_groups(shared, prefixes, connected_components(links), percent)
+    links = links.unionByName(_verified(pairs, docs, words_each, percent))
+    components = connected_components(links).withColumnRenamed("id", "first")
 
     result = equal.withColumnRenamed("id", "first")
-    if components is None:
-        result = result.withColumn("component", F.col("first"))
-    else:
-        result = result.join(components.withColumnRenamed("id", "first"), "first", "left").withColumn(
-            "component", F.coalesce("component", "first")
-        )
+    result = result.join(components, "first", "left").withColumn("component", F.coalesce("component", "first"))
     result = written(result.select("key", "n", "component"), "set-components")
     return rows.join(result, ["key", "n"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")

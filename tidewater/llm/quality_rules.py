@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm import measures as m
-from tidewater.llm.texts import free_name
+from tidewater.llm.texts import free_name, keep_where
 
 # Rule name and its failure condition over the ledger's measurements. A rule's position is
 # its bit: new rules go to the end.
@@ -117,4 +117,4 @@ def keep_good_documents(docs: DataFrame, version: str = LATEST, text_col: str =
     """The rows of ``docs`` that the policy keeps, with their columns."""
     ledger = free_name(docs, "ledger")
     kept = passes(F.col(ledger)["failures"], [*BASE, *POLICIES[version]])
-    return with_ledger(docs, ledger, text_col).where(kept).drop(ledger)
+    return keep_where(with_ledger(docs, ledger, text_col), kept).select(docs.columns)

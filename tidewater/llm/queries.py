@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, ngram_join, packing, quality_ranking, quality_rules, sharding, token_counts, token_files, vector_join
+from tidewater.llm import (
+    byte_bpe, line_dedup, ngram_join, packing, quality_ranking, quality_rules, sharding, token_counts, token_files,
+    vector_join,
+)
 from tidewater.llm.texts import vocabulary_file
 from tidewater.sources.tables import read_table
 
@@ -78,3 +81,9 @@ def vector_links(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 90 % of their three-word shingles."""
     return ngram_join.link_documents(read_table(spark, folder, "documents"), words_each=3, percent=90)
+
+
+def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages of 50 words or more that an earlier document holds."""
+    cleaned = line_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines", "first_ids")

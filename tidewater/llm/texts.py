@@ -6,7 +6,8 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROWS_AT_ONCE = 1_000
 LONGEST_KEPT = 64
@@ -46,6 +47,16 @@ def free_name(docs: DataFrame, name: str) -> str:
     return name
 
 
+def keep_where(docs: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``docs`` that meet a costly ``condition``.
+
+    Catalyst copies a filter's inputs into it when it moves the filter down, once for each
+    mention. The row id, never negative, keeps the filter where its inputs are computed once.
+    """
+    name = free_name(docs, "kept")
+    return docs.withColumn(name, condition & (F.monotonically_increasing_id() >= 0)).where(name)
+
+
 def map_texts(
     docs: DataFrame,
     columns: str,

@@ -49,11 +49,8 @@ def test_interval_join_bounds(spark):
 def test_weighted_avg_fixture(spark):
     rows = [("zs", 80, 3), ("zs", 90, 4), ("zs", 95, 4), ("ls", 75, 4), ("ls", 65, 4), ("ls", 85, 4), ("z", 5, 2), ("z", 6, -2)]
     df = spark.createDataFrame(rows, "name string, score int, weight int")
-    got = {r.name: r.wavg for r in udfs.weighted_avg(df, view="scores_fixture").collect()}
+    got = {r.name: r.wavg for r in udfs.weighted_avg(df).collect()}
     assert abs(got["zs"] - 980 / 11) < 1e-9 and got["ls"] == 75.0 and got["z"] is None
-    name = udfs.register_weighted_avg_udaf(spark, "wavg_py_probe")
-    py = {r[0]: r[1] for r in spark.sql(f"SELECT name, {name}(score, weight) FROM scores_fixture GROUP BY name").collect()}
-    assert py == got
 
 
 def test_top2_fixture(spark):

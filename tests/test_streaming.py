@@ -3,8 +3,10 @@ and a stop and restart from the checkpoint neither loses nor repeats rows."""
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
+import pytest
 
 from tidewater.operators import ingest, ordered, words
 from tidewater.sources.tables import SCHEMAS
@@ -180,8 +182,8 @@ def test_sequence_stream_rows(spark):
     q = sequence_stream(spark, prefix="row-", rate=200).writeStream.format("parquet").option(
         "path", f"{base}/out").option("checkpointLocation", f"{base}/cp").trigger(processingTime="1 second").start()
     try:
-        for _ in range(60):
-            q.processAllAvailable()
+        for _ in range(120):
+            time.sleep(0.5)
             if os.path.exists(f"{base}/out/_spark_metadata") and spark.read.parquet(f"{base}/out").count() >= 100:
                 break
     finally:
@@ -201,3 +203,10 @@ def test_text_stream_commits_whole_batches(spark, tiny):
                           f"{base}/cp", max_rows_per_file=400))
     back = spark.read.text(f"{base}/out")
     assert same(back, files.reading_lines(spark.read.parquet(src)))
+
+
+def test_passed_time_limit_raises(spark, tiny):
+    base = tempfile.mkdtemp(prefix="limit-")
+    query = sinks.append_exactly_once(stream_of(spark, f"{tiny}", "readings"), f"{base}/t", f"{base}/c", {"processingTime": "1 hour"})
+    with pytest.raises(TimeoutError):
+        sinks.run_to_end(query, 1)

@@ -41,7 +41,7 @@ def generate_table(spark: SparkSession, folder: str) -> DataFrame:
 def custom_source(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled records from the user-written partitioned reader, one per reading."""
     n = _reading_count(spark, folder)
-    return custom.labelled_range(spark, n, partitions=spark.sparkContext.defaultParallelism, prefix="rec-")
+    return custom.labelled_range(spark, n, prefix="rec-")
 
 
 def sql_source_to_sink(spark: SparkSession, folder: str) -> DataFrame:

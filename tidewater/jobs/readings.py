@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import formatting, ingest, routing, tables, topn, udfs
+from tidewater.operators.alerts import sensor_alerts
 from tidewater.plans.session import fresh_dir, written
 from tidewater.sources.messages import parse_messages
-from tidewater.sources.tables import read_table, table_path
+from tidewater.sources.tables import READINGS_SCHEMA, read_table, stream_table, table_path
+from tidewater.streaming.sinks import landed
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,15 +171,6 @@ def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_alert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerting job run as a checkpointed stream over the readings log; alerts are
-    written per batch, partitioned by kind, and read back."""
-    from tidewater.sources.tables import stream_table
-    from tidewater.streaming import alerts
-    from tidewater.streaming.sinks import run_to_end
-
-    base = fresh_dir(spark, "alerts")
-    thresholds = read_table(spark, folder, "thresholds")
-    run_to_end(alerts.start_alert_job(stream_table(spark, folder, "readings"), thresholds, base))
-    return spark.read.schema("kind STRING, seq BIGINT, sensor_id STRING, vc INT, batch_id BIGINT").parquet(
-        f"{base}/alerts"
-    ).select("kind", "seq", "sensor_id", "vc")
+    """Jump, threshold and silence alerts in one table, from the landed stream of readings."""
+    readings = landed(stream_table(spark, folder, "readings"), fresh_dir(spark, "alerts"), READINGS_SCHEMA)
+    return written(sensor_alerts(readings, read_table(spark, folder, "thresholds")), "alerts")

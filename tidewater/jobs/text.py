@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import topn, udfs, words
 from tidewater.plans.session import fresh_dir, written
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import TEXT_LINES_SCHEMA, read_table, stream_table
+from tidewater.streaming.sinks import landed
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,14 +25,9 @@ def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Running counts from the lines read as a stream; word totals carry across batches."""
-    from tidewater.sources.tables import stream_table
-    from tidewater.streaming import jobs as streams
-    from tidewater.streaming import sinks
-
-    base = fresh_dir(spark, "running_word_count")
-    sinks.run_to_end(streams.start_running_word_count(stream_table(spark, folder, "text_lines"), base))
-    return sinks.read_appended(spark, f"{base}/out", streams.RUNNING_WORDS_SCHEMA)
+    """Running counts in arrival order: the stream of lines is landed, then counted."""
+    lines = landed(stream_table(spark, folder, "text_lines"), fresh_dir(spark, "running_word_count"), TEXT_LINES_SCHEMA)
+    return words.running_word_count(lines)
 
 
 def word_window_top_n(spark: SparkSession, folder: str) -> DataFrame:

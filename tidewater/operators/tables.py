@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,12 +34,12 @@ def view_query(spark: SparkSession, view: str, sensor: str = "sensor_1") -> Data
 
 def insert_source_into_sink(
     spark: SparkSession, source: DataFrame, sink_location: str, id_filter: int | None = None,
-    source_name: str = "gen_source", sink_name: str = "gen_sink",
+    source_name: str = "gen_source", sink_name: str | None = None,
 ) -> DataFrame:
-    """Declare ``sink_name (id INT, ts BIGINT, vc INT)`` at ``sink_location``, insert the
+    """Declare ``sink_name`` (a new name by default) ``(id INT, ts BIGINT, vc INT)`` at ``sink_location``, insert the
     source's rows (only ``id = id_filter`` when given) and return the sink's content."""
     source.createOrReplaceTempView(source_name)
-    spark.sql(f"DROP TABLE IF EXISTS {sink_name}")
+    sink_name = sink_name or f"gen_sink_{uuid.uuid4().hex}"
     spark.sql(
         f"CREATE TABLE {sink_name} (id INT, ts BIGINT, vc INT) USING parquet LOCATION '{sink_location}'"
     )

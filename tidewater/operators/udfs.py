@@ -54,40 +54,47 @@ def register_split_words(spark: SparkSession, name: str = "split_words") -> tupl
     return name, f"{name}_outer"
 
 
-WEIGHTED_AVG_SQL = (
-    "SELECT name, count(score * weight) AS n, "
-    "try_divide(CAST(sum(CAST(score AS BIGINT) * weight) AS DOUBLE), sum(CAST(weight AS BIGINT))) AS wavg "
-    "FROM {view} WHERE name IS NOT NULL GROUP BY name"
-)
+WEIGHTED_AVG_SQL = """
+SELECT name, counted_rows(score, weight, copies) AS n, weighted_avg(score, weight, copies) AS wavg
+FROM (SELECT name, score, weight, count(*) AS copies FROM {scores} WHERE name IS NOT NULL GROUP BY name, score, weight)
+GROUP BY name
+"""
 
 
-def weighted_avg(scores: DataFrame, view: str = "scores") -> DataFrame:
-    """Per name, ``sum(score * weight) / sum(weight)`` over rows with both present, as SQL.
+def weighted_avg(scores: DataFrame) -> DataFrame:
+    """Per name, ``sum(score * weight) / sum(weight)`` over rows with both present, by SQL.
 
-    Sums are 64-bit and a zero weight total gives null. Built-in aggregates combine
-    partially in every task, so a frequent name never travels whole.
+    Equal rows are counted first, so the registered aggregates get only a name's distinct
+    pairs of score and weight, however frequent the name is.
     """
-    scores.createOrReplaceTempView(view)
-    return scores.sparkSession.sql(WEIGHTED_AVG_SQL.format(view=view))
+    spark = scores.sparkSession
+    register_weighted_avg(spark)
+    return spark.sql(WEIGHTED_AVG_SQL, scores=scores)
 
 
-def register_weighted_avg_udaf(spark: SparkSession, name: str = "weighted_avg_py") -> str:
-    """Register a Python aggregate ``name(score, weight) -> DOUBLE`` for SQL.
+def register_weighted_avg(spark: SparkSession) -> None:
+    """Register the aggregates ``weighted_avg`` and ``counted_rows`` for SQL.
 
-    This is the extension point for custom accumulators. A grouped Python aggregate
-    receives each group whole, so prefer the native :func:`weighted_avg` on large groups.
+    Both take (score, weight, copies) and skip rows with a null score or weight. Sums are
+    64-bit. The average is null without rows or where the weights sum to 0.
     """
 
-    @F.pandas_udf("double")
-    def _wavg(score: pd.Series, weight: pd.Series) -> float:
+    def known(score: pd.Series, weight: pd.Series, copies: pd.Series) -> list[pd.Series]:
         keep = score.notna() & weight.notna()
-        total = int(weight[keep].astype("int64").sum())
-        if total == 0:
-            return None
-        return float((score[keep].astype("int64") * weight[keep].astype("int64")).sum()) / total
+        return [column[keep].astype("int64") for column in (score, weight, copies)]
+
+    @F.pandas_udf("double")
+    def average(score: pd.Series, weight: pd.Series, copies: pd.Series) -> float:
+        score, weight, copies = known(score, weight, copies)
+        total = int((weight * copies).sum())
+        return float(int((score * weight * copies).sum()) / total) if total else None
+
+    @F.pandas_udf("bigint")
+    def counted(score: pd.Series, weight: pd.Series, copies: pd.Series) -> int:
+        return int(known(score, weight, copies)[2].sum())
 
-    spark.udf.register(name, _wavg)
-    return name
+    spark.udf.register("weighted_avg", average)
+    spark.udf.register("counted_rows", counted)
 
 
 def map_with_setup(

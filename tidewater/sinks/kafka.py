@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.records import reading_line
 
-LEGAL_TOPIC = r"^[A-Za-z0-9._-]{1,249}$"
+LEGAL_TOPIC = r"^[A-Za-z0-9._-]{1,249}\z"
 
 
 def _record_id_header(record_id: Column) -> Column:

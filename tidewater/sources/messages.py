@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT64_PATTERN = r"^[+-]?[0-9]+$"
+INT64_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Parse errors, in the order the checks run.
 PARSE_ERRORS = ("null", "decode", "fields", "empty_id", "ts", "vc")
@@ -92,7 +92,7 @@ def parse_records(lines: DataFrame, schema: str, column: str = "line", sep: str
             bad = raw.isNull()
         else:
             v = raw.try_cast(field.dataType)
-            bad = v.isNull() | ~raw.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+            bad = v.isNull() | ~raw.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
         values.append(v.alias(field.name))
         error = F.when(bad, F.lit(field.name)) if error is None else error.when(bad, F.lit(field.name))
     staged = staged.select("*", *values, error.alias("error"))

@@ -42,14 +42,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Replay table ``name`` as a stream of its files, oldest first.
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay table ``name`` as a stream of its files.
 
-    A table stored as a folder of files is streamed file by file; a table stored as one
-    file is streamed from its parent folder with a file-name filter.
+    One batch takes all files unless ``max_files_per_trigger`` limits it. A table stored as
+    one file is streamed from its parent folder with a file-name filter.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path.replace("file:", "", 1) if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(os.path.dirname(local))

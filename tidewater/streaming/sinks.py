@@ -85,10 +85,26 @@ def compact(spark: SparkSession, target: str, keys: list[str], base: str, versio
     current_table(spark, target, keys, version).write.mode("overwrite").parquet(base)
 
 
-def run_to_end(query, timeout_s: float = 600) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it if it does not in time."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def run_to_end(query, timeout_s: float | None = None) -> None:
+    """Wait until an ``availableNow`` query has read all of its input.
+
+    With ``timeout_s`` a query that takes longer is stopped and TimeoutError raised, so a
+    partial table is never taken for a whole one.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise TimeoutError(f"the stream was stopped after {timeout_s} s with input left")
     if query.exception() is not None:
         raise query.exception()
+
+
+def landed(stream: DataFrame, base: str, schema: str) -> DataFrame:
+    """Append all of ``stream`` to a table under ``base`` exactly once and return the table.
+
+    Jobs whose result depends on row order compute it from the landed rows, so the order in
+    which files arrive has no effect.
+    """
+    run_to_end(append_exactly_once(stream, f"{base}/landed", f"{base}/landing"))
+    return read_appended(stream.sparkSession, f"{base}/landed", schema)

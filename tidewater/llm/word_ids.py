@@ -66,7 +66,7 @@ class WordIds:
         self.by_word = (
             (rules.get("normalizer") or {}).get("normalizers") == NORMALIZERS
             and split.get("pattern") == {"Regex": SPLIT}
-            and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in rules["added_tokens"])
+            and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["content"].isalpha() for t in rules["added_tokens"])
         )
         self.special = re.compile("|".join(re.escape(t["content"]) for t in rules["added_tokens"]) or r"(?!)")
         self.letters = byte_letters()
@@ -85,6 +85,8 @@ class WordIds:
     def _word(self, word: str) -> bytes:
         if not word:
             return b""
+        if word.isascii() and word.isalpha():
+            return self.parts[word.lower()]
         if not PLAIN.fullmatch(word) or self.special.search(word):
             return self._library_ids(word)
         return b"".join(map(self.parts.__getitem__, PLAIN_PARTS.findall(word.lower())))

@@ -2,7 +2,7 @@
 
 Each step hangs neighbours on the smallest one that they share, so chains shorten quickly and
 every component ends as a star around its smallest id. Links stay in tables on shared
-storage; only their number and a checksum reach the driver.
+storage; only the answer whether all are stars yet reaches the driver.
 """
 
 from __future__ import annotations
@@ -29,6 +29,16 @@ def _stars(links: DataFrame, both_ways: bool) -> DataFrame:
     return hung.where(F.col("a") != F.col("b")).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each id ``a`` has one link only, to an id ``b`` that has no lower neighbour."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("id"), F.lit(1).alias("lower"), F.lit(0).alias("higher")),
+        F.struct(F.col("b").alias("id"), F.lit(0).alias("lower"), F.lit(1).alias("higher")),
+    )).alias("end")).select("end.*")
+    ends = ends.groupBy("id").agg(F.sum("lower").alias("lower"), F.max("higher").alias("higher"))
+    return ends.agg(F.max((F.col("lower") > 0) & (F.col("lower") + F.col("higher") > 1))).first()[0] is not True
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every linked id but the smallest.
 
@@ -36,10 +46,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = written(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
-    state = None
-    while True:
-        mark = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-        before, state = state, tuple(links.agg(F.count(F.lit(1)), mark).first())
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    while not _are_stars(links):
         links = written(_stars(written(_stars(links, True), "stars"), False), "stars")
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

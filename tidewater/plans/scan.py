@@ -19,10 +19,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Most ranges of equal row count that the order column is cut into before even slicing.
+MOST_RANGES = 1_000
 BUCKET = "_bucket"
 # Session setting that overrides the default slice size, e.g. to size slices for a cluster.
 ROWS_PER_BUCKET_CONF = "tidewater.scan.rowsPerBucket"
@@ -36,18 +39,37 @@ def add_bucket(
 ) -> DataFrame:
     """Add a bucket column that is a non-decreasing function of the long ``order``.
 
-    The span comes from one small aggregate (min, max, count) of the order column; only
-    those three numbers reach the driver.
+    The order column is first cut at its quantiles, so that outlying values and gaps do not
+    crowd all other rows into one slice. Beyond ``MOST_RANGES`` slices, each range between two
+    quantiles is cut evenly. Only the row count, the ends and the quantiles reach the driver.
     """
     configured = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
     target = int(configured) if configured else (rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)
     stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n:
-        return df.withColumn(name, F.lit(0).cast("bigint"))
-    buckets = max(1, math.ceil(n / target))
-    span = max(1, (hi - lo) // buckets + 1)
-    return df.withColumn(name, F.floor((order - F.lit(lo)) / F.lit(span)).cast("bigint"))
+    buckets = math.ceil(stats["n"] / target)
+    if buckets <= 1:
+        return df.withColumn(name, F.when(order.isNotNull(), F.lit(0).cast("bigint")))
+    ranges = min(buckets, MOST_RANGES)
+    shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    cuts = df.agg(F.percentile_approx(order, shares, 10 * MOST_RANGES)).first()[0]
+    # the search compares doubles, so cuts that are equal as doubles count once
+    starts = sorted({float(cut): cut for cut in cuts if float(cut) > float(stats["lo"])}.values())
+    splits = [-math.inf, *map(float, starts), math.inf]
+    starts = [stats["lo"], *starts]
+    if len(starts) == 1:
+        return df.withColumn(name, F.when(order.isNotNull(), F.lit(0).cast("bigint")))
+    found, value = f"{name}_range", f"{name}_value"
+    search = Bucketizer(splits=splits, inputCol=value, outputCol=found, handleInvalid="keep")
+    located = search.transform(df.withColumn(value, order.cast("double"))).drop(value)
+    bucket = F.col(found).cast("bigint")
+    parts = math.ceil(buckets / ranges)
+    if parts > 1:
+        ends = [*starts[1:], stats["hi"] + 1]
+        widths = [max(1, -(-(end - start) // parts)) for start, end in zip(starts, ends, strict=True)]
+        at = F.col(found).cast("int")
+        part = F.floor((order - F.get(F.lit(starts), at)) / F.get(F.lit(widths), at))
+        bucket = bucket * parts + F.greatest(F.lit(0), F.least(F.lit(parts - 1), part))
+    return located.withColumn(name, F.when(order.isNotNull(), bucket.cast("bigint"))).drop(found)
 
 
 def slice_window(keys: list[str], order: list, bucket: str = BUCKET) -> Window:

@@ -19,7 +19,8 @@ RULES = {
     "few_words": "n_words < 10",
     "repeated_words": "100 * n_repeat_words > 20 * n_words",
     "many_symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    # one repeated line of three is no sign of a menu or a log
+    "repeated_lines": "n_dup_lines >= 3 AND 10 * n_dup_lines > 3 * n_lines",
     "shouting": "10 * n_shouts > n_words",
     "long_words": "word_chars > 25 * n_words",
 }

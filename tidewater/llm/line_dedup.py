@@ -52,11 +52,12 @@ def chunk_table(docs: DataFrame) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
-                rows = [
-                    (doc, no, line, count, hashed - 2**63, words)
-                    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-                    for no, (line, count, hashed, words) in enumerate(line_chunks(text or ""))
-                ]
+                rows = []
+                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                    no = 0
+                    for line, count, hashed, words in line_chunks(text or ""):
+                        rows.append((doc, no, line, count, hashed - 2**63, words))
+                        no += words > 0
                 kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "no", "line", "lines", "hash", "words"])
@@ -71,7 +72,7 @@ def repeated_chunks(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
         F.min(F.struct("id", "no", "line", "lines")).alias("first"), F.count(F.lit(1)).alias("copies")
     ).where(F.col("copies") > 1).select("hash", "first")
     later = chunks.join(first, "hash").where((F.col("id") != F.col("first.id")) | (F.col("no") != F.col("first.no")))
-    # chunks without words are left out above, so numbers are made anew from the gaps in lines
+    # only chunks with words are numbered, so blank lines do not end a run
     in_order = Window.partitionBy("id").orderBy("no")
     joined = F.col("no") - F.row_number().over(in_order)
     run = Window.partitionBy("id", "run")

@@ -1,19 +1,21 @@
-"""Removal of long passages that repeat across documents, in content-defined chunks of lines.
-
-Lines are hashed, and a rolling hash over neighbouring lines chooses where chunks end. The
-choice depends on nearby lines only, so a passage gives the same chunks wherever it stands.
-A line as long as a paragraph is a chunk of its own. Chunks with the same hash as an earlier
-one are candidates. Where candidates that follow each other make up a long passage, their
-text is compared with the first copy's, and equal ones are removed.
+"""Removal of long passages of whole lines that an earlier document, or place, holds too.
+
+Every shortest passage that reaches the word limit is hashed: from each line on, and back from
+each line. A longer repeated passage is made up of such shortest ones, up to its first and last
+line, so hashes found at an earlier place give exactly the lines to remove. What stands around
+a passage does not matter, and lines that only stand together in one document are no passage.
+Lines without words are passed over. Hashes are cryptographic and have 128 bits, so equal
+hashes mean equal lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import ROWS_AT_ONCE
@@ -21,95 +23,110 @@ from tidewater.plans.session import written
 
 # Shortest repeated passage, in words, that is removed.
 PASSAGE_WORDS = 50
-PARAGRAPH_WORDS = 20
-LINES_EACH = 3
-ROLL = 0x9E3779B97F4A7C15
+HASH_BYTES = 16
 
 
-def line_chunks(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """First line, number of lines, hash and words of each chunk, in order."""
+def shortest_passages(text: str, passage_words: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """First line, last line, next line with words (or the end) and hash of each shortest passage."""
     lines = text.split("\n")
-    start = rolled = words = 0
+    places, hashes, words = [], [], [0]
     for i, line in enumerate(lines):
-        n = len(line.split())
-        paragraph = n >= PARAGRAPH_WORDS
-        if paragraph and i > start:
-            yield start, i - start, xxhash.xxh3_64_intdigest("\n".join(lines[start:i])), words
-            start, words = i, 0
-        words += n
-        line_hash = xxhash.xxh3_64_intdigest(line)
-        rolled = (rolled * ROLL + line_hash) % 2**64  # this line and, shifted out, the one before
-        if paragraph or i == len(lines) - 1 or (rolled >> 32) % LINES_EACH == 0:
-            yield start, i + 1 - start, xxhash.xxh3_64_intdigest("\n".join(lines[start : i + 1])), words
-            start, words = i + 1, 0
-        rolled = line_hash
-
-
-def chunk_table(docs: DataFrame) -> DataFrame:
-    """The chunks of all texts; ``docs`` has ``id`` and ``text``."""
+        if n := len(line.split()):
+            places.append(i)
+            hashes.append(blake2b(line.encode(), digest_size=HASH_BYTES).digest())
+            words.append(words[-1] + n)
+    places.append(len(lines))
+    joined = b"".join(hashes)
+    start = 0  # the first line from which no passage has reached the limit yet
+    for last in range(len(hashes)):
+        before = start
+        while start <= last and words[last + 1] - words[start] >= passage_words:
+            start += 1
+        # without a new start, the passage back from this line begins where the one before it did
+        for first in range(max(0, min(before, start - 1)), start):
+            held = joined[first * HASH_BYTES : (last + 1) * HASH_BYTES]
+            if first < last:
+                held = blake2b(held, digest_size=HASH_BYTES).digest()
+            yield places[first], places[last], places[last + 1], held
+
+
+def passage_table(docs: DataFrame, passage_words: int) -> DataFrame:
+    """The shortest passages of all texts; ``docs`` has ``id`` and ``text``."""
+    places = [(name, pa.int32()) for name in ("line", "last", "next")]
+    schema = pa.schema([("id", pa.int64()), *places, ("hash", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
-                rows = []
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    no = 0
-                    for line, count, hashed, words in line_chunks(text or ""):
-                        rows.append((doc, no, line, count, hashed - 2**63, words))
-                        no += words > 0
-                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "no", "line", "lines", "hash", "words"])
-
-    return docs.mapInArrow(run, "id BIGINT, no INT, line INT, lines INT, hash BIGINT, words INT")
-
-
-def repeated_chunks(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Chunks in long passages that an earlier document, or place, has too: ``id``, lines, ``first``."""
-    chunks = written(chunk_table(docs).where(F.col("words") > 0), "line-chunks")
-    first = chunks.groupBy("hash").agg(
-        F.min(F.struct("id", "no", "line", "lines")).alias("first"), F.count(F.lit(1)).alias("copies")
+                rows = [
+                    (doc, *passage)
+                    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+                    for passage in shortest_passages(text or "", passage_words)
+                ]
+                columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    return docs.mapInArrow(run, "id BIGINT, line INT, last INT, next INT, hash BINARY")
+
+
+def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Passages that an earlier document, or place, has too: ``id``, lines, ``first``.
+
+    They can overlap each other, but not their first copy.
+    """
+    passages = written(passage_table(docs, passage_words), "passages")
+    first = passages.groupBy("hash").agg(
+        F.min(F.struct("id", "line", "last")).alias("first"), F.count(F.lit(1)).alias("copies")
     ).where(F.col("copies") > 1).select("hash", "first")
-    later = chunks.join(first, "hash").where((F.col("id") != F.col("first.id")) | (F.col("no") != F.col("first.no")))
-    # only chunks with words are numbered, so blank lines do not end a run
-    in_order = Window.partitionBy("id").orderBy("no")
-    joined = F.col("no") - F.row_number().over(in_order)
-    run = Window.partitionBy("id", "run")
-    later = later.withColumn("run", joined).withColumn("passage", F.sum("words").over(run))
-    later = written(later.where(F.col("passage") >= passage_words).drop("run", "passage"), "repeats")
-
-    wanted = later.select("id", "line", "lines", "hash", F.lit(False).alias("is_first")).unionByName(
-        later.select("first.id", "first.line", "first.lines", "hash", F.lit(True).alias("is_first")).distinct()
-    )
-    places = wanted.groupBy("id").agg(F.collect_list(F.struct("line", "lines", "hash", "is_first")).alias("places"))
-    split = docs.join(written(places, "places"), "id").select("id", F.split("text", "\n").alias("all"), "places")
-    texts = split.select("id", "all", F.explode("places").alias("p")).select(
-        "id", "p.*", F.array_join(F.slice("all", F.col("p.line") + 1, F.col("p.lines")), "\n").alias("chunk")
+    # written, so that the join can split a passage with very many copies over tasks
+    later = passages.join(written(first, "first-copies"), "hash")
+    return later.where((F.col("id") != F.col("first.id")) | (F.col("line") > F.col("first.last"))).select(
+        "id", "line", "last", "next", F.col("first.id").alias("first")
     )
-    texts = written(texts, "chunk-texts")
-    originals = texts.where("is_first").select("hash", F.col("id").alias("first"), F.col("chunk").alias("original"))
-    return texts.where(~F.col("is_first")).join(originals, "hash").where(F.col("chunk") == F.col("original")).select(
-        "id", "line", "lines", "first"
+
+
+def within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of the first ``size`` lines is in a range from a start to before its end."""
+    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0
+
+
+def covered_lines(passages: DataFrame) -> DataFrame:
+    """For each ``id``: is a line covered by passages, or blank between two that are; how many are; ``first_ids``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            covered = []
+            for places in batch.column(1):
+                line, last, following = (c.to_numpy() for c in places.values.flatten())
+                size = int(following.max()) + 1
+                lines = within(line, last + 1, size)
+                between = lines[following]
+                lines |= within(last[between] + 1, following[between], size)
+                covered.append(lines[: last.max() + 1])
+            columns = [batch.column(0), pa.array(covered, pa.list_(pa.bool_())), pa.array([int(c.sum()) for c in covered], pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(2)], names=["id", "covered", "removed_lines", "first_ids"])
+
+    of_each = passages.groupBy("id").agg(
+        F.collect_list(F.struct("line", "last", "next")).alias("places"), F.sort_array(F.collect_set("first")).alias("first_ids")
     )
+    return of_each.mapInArrow(run, "id BIGINT, covered ARRAY<BOOLEAN>, removed_lines BIGINT, first_ids ARRAY<BIGINT>")
 
 
 def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without its repeated passages, and two columns more.
 
-    The first copy, by id and place, stays. ``removed_lines`` counts the lines taken out and
-    ``first_ids`` lists the documents that keep them. Passages under ``passage_words`` words,
-    such as licence or menu lines, stay everywhere. Null and empty texts stay as they are. Ids
-    are unique integers.
+    A passage goes, with the blank lines in it, if one earlier place, by id and line, holds all
+    of it in ``docs``. So every line stays where it stands first. ``removed_lines`` counts the
+    lines taken out and ``first_ids`` lists the documents with the first copies; parts of those
+    can in turn come from documents before them. Passages under ``passage_words`` words, such as
+    licence or menu lines, stay everywhere, also several in a row that no earlier place has in a
+    row. Null and empty texts stay as they are. Ids are unique integers.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    cuts = repeated_chunks(texts, passage_words).groupBy(F.col("id").alias(id_col)).agg(
-        F.collect_list(F.struct("line", "lines")).alias("_cuts"), F.sum("lines").alias("removed_lines"),
-        F.sort_array(F.collect_set("first")).alias("first_ids"),
-    )
-    held = F.transform("_cuts", lambda c: F.sequence(c["line"], c["line"] + c["lines"] - 1))
-    cuts = written(cuts.withColumn("_cuts", F.flatten(held)), "cuts")
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_cuts", i)), "\n")
+    cuts = covered_lines(repeated_passages(texts, passage_words)).withColumnsRenamed({"id": id_col, "covered": "_cuts"})
+    cuts = written(cuts, "cuts")
+    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.coalesce(F.get("_cuts", i), F.lit(False))), "\n")
     kept = docs.drop("_cuts", "removed_lines", "first_ids").join(cuts, id_col, "left")
     return kept.withColumn(text_col, F.when(F.col("_cuts").isNull(), F.col(text_col)).otherwise(left)).select(
         *[c for c in docs.columns if c not in ("_cuts", "removed_lines", "first_ids")],

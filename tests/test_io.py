@@ -44,6 +44,14 @@ def test_custom_source_partitions(spark):
         assert all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_custom_source_spreads_one_range_over_tasks(spark):
+    n = 3 * custom.BATCH_ROWS + 5
+    df = custom.labelled_range(spark, n).withColumn("task", F.spark_partition_id())
+    stats = df.agg(F.count("*"), F.count_distinct("index"), F.min("index"), F.max("index"), F.max("part"), F.count_distinct("task")).first()
+    assert tuple(stats) == (n, n, 0, n - 1, 0, 4)
+    assert custom.labelled_range(spark, 0).count() == 0
+
+
 def test_custom_source_stream(spark):
     custom.register(spark)
     out = tempfile.mkdtemp(prefix="custom-stream-")

@@ -1,8 +1,9 @@
 """A user-written partitioned reader, as a Python data source usable by ``read`` and
 ``readStream``.
 
-The reader splits indexes ``0..n-1`` into ``partitions`` contiguous ranges, one per input
-partition, and emits Arrow batches (not single rows) so the Python side stays cheap.
+The reader splits indexes ``0..n-1`` into ``partitions`` contiguous ranges, whose number is the
+column ``part``. Long ranges are read by several tasks, which emit Arrow batches (not single
+rows) so the Python side stays cheap.
 The stream form offers the same indexes in offset ranges; a cancelled query has committed
 only whole ranges, so restarting resumes without gaps or repeats.
 """
@@ -19,6 +20,7 @@ from pyspark.sql.datasource import (
 
 SCHEMA = "index BIGINT, value STRING, part INT"
 BATCH_ROWS = 65536
+MOST_TASKS = 10_000
 
 
 class RangePartition(InputPartition):
@@ -29,7 +31,12 @@ class RangePartition(InputPartition):
 
 def _ranges(n: int, partitions: int, base: int = 0) -> list[RangePartition]:
     p = max(1, partitions)
-    return [RangePartition(i, base + i * n // p, base + (i + 1) * n // p) for i in range(p)]
+    rows_each = max(BATCH_ROWS, -(-n // MOST_TASKS))
+    pieces = []
+    for i in range(p):
+        start, end = base + i * n // p, base + (i + 1) * n // p
+        pieces += [RangePartition(i, lo, min(end, lo + rows_each)) for lo in range(start, max(end, start + 1), rows_each)]
+    return pieces
 
 
 def _emit(part: RangePartition, prefix: str):

@@ -34,7 +34,8 @@ from tidewater.plans.session import written
 FREQUENT_SHINGLES = 100_000
 FREQUENT_WORDS = 50_000
 # Shingles that a task gathers before it reports the frequent ones among them.
-BATCH_SHINGLES = 4_000_000
+BATCH_SHINGLES = 1_000_000
+REMEMBERED_WORDS = 200_000
 REPORTED_COUNT = 3
 RARE_WORD = 20  # level of words that are not in the list: up to 1 in 2**20
 MOST_MATCHES = 8
@@ -72,7 +73,7 @@ class Shingler:
         self._open()
 
     def _open(self):
-        self.known = Remembered(self._word, 1_000_000)
+        self.known = Remembered(self._word, REMEMBERED_WORDS)
 
     def _word(self, word: bytes) -> int:
         """The word's hash, with its level (-log2 of its share of all words) in the low bits."""
@@ -131,8 +132,13 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def _frequent(values: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
-    found, counts = np.unique(np.concatenate(values), return_counts=True)
-    return found[counts >= least], counts[counts >= least]
+    """The values found at least ``least`` times, and their counts. Empties the list, to save memory."""
+    joined = np.concatenate(values)
+    values.clear()
+    joined.sort()
+    starts = np.flatnonzero(np.concatenate([[True], joined[1:] != joined[:-1]])) if len(joined) else np.empty(0, "i8")
+    counts = np.diff(starts, append=len(joined))
+    return joined[starts[counts >= least]], counts[counts >= least]
 
 
 def _survey(docs: DataFrame, shingler: Shingler) -> DataFrame:
@@ -146,7 +152,7 @@ def _survey(docs: DataFrame, shingler: Shingler) -> DataFrame:
         )
 
     def report(words: list[np.ndarray], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for kind, values, least in ((1, words, max(2, sum(map(len, words)) >> 17)), (2, sets, REPORTED_COUNT)):
+        for kind, values, least in ((1, words, max(2, sum(map(len, words)) >> 15)), (2, sets, REPORTED_COUNT)):
             keys, counts = _frequent(values, least)
             yield rows(kind, np.zeros(len(keys), "i8"), _signed(keys), counts)
 
@@ -235,6 +241,12 @@ def _can_match(percent: int, at: Column, other_at: Column) -> Column:
     return (at <= F.col("n") - shared) & (other_at <= F.col("other_n") - shared)
 
 
+def _largest_partner(percent: int) -> Column:
+    """The size of the largest set that can be similar enough if the first shared shingle is at ``at``."""
+    share = percent / (100.0 + percent)
+    return F.floor((F.col("n") - F.col("at")) / share - F.col("n") + 1e-6)
+
+
 def _other(rows: DataFrame) -> DataFrame:
     return rows.select("token", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "token"])
 
@@ -280,16 +292,18 @@ def _pairs_between_groups(shared: DataFrame, prefixes: DataFrame, groups: DataFr
     """All pairs in different groups that share as many prefix shingles as asked for.
 
     Groups that meet at a shingle are found first, from one row for each group, so a shingle
-    whose holders are all in one group makes no pairs.
+    whose holders are all in one group makes no pairs. Only the first shingle that a pair shares
+    has to bring it together, and the later it stands in a set, the smaller partners must be. So
+    late places, where frequent shingles stand, bring few groups together.
     """
-    tokens = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    tokens = shared.withColumn("reach", _largest_partner(percent)).where(100 * F.col("reach") >= percent * F.col("n"))
+    tokens = tokens.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     ends = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     tokens = written(tokens.join(ends.where(F.col("low") != F.col("high")).select("token"), "token"), "open-shingles")
-    held = tokens.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    held = tokens.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("reach").alias("reach"))
     meets = held.join(_other(held), "token").where(
         (F.col("component") < F.col("other_component"))
-        & (F.col("most") * 100 >= F.col("other_least") * percent)
-        & (F.col("other_most") * 100 >= F.col("least") * percent)
+        & (F.col("reach") >= F.col("other_least")) & (F.col("other_reach") >= F.col("least"))
     ).select("token", "component", "other_component")
     pairs = tokens.join(meets, ["token", "component"]).join(_other(tokens), ["token", "other_component"])
     pairs = pairs.where(_can_match(percent, F.col("at"), F.col("other_at"))).select(
@@ -307,10 +321,13 @@ def link_documents(
     """Per row: the id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     Two documents link when their shared shingles are at least ``percent`` of all shingles of
-    both. Documents without words, null texts included, link with nothing. Ids are unique
-    integers. Sets are compared by 64-bit hashes.
+    both. Documents without words, null texts included, link with nothing. Sets are compared by
+    64-bit hashes. Rows with one id count as linked. Rows without an id link with nothing, and
+    both their columns are null.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    unnamed = docs.where(F.col("id").isNull()).select("id", F.lit(None).cast("bigint"), F.lit(None).cast("bigint"))
+    docs = docs.where(F.col("id").isNotNull())
     facts = written(_survey(docs, Shingler(words_each)), "shingle-survey")
     rows = facts.where(F.col("kind") == 0).select("id", "key", "n")
     equal = written(rows.where(F.col("n") > 0).groupBy("key", "n").agg(F.min("id").alias("id")), "distinct-sets")
@@ -328,9 +345,8 @@ def link_documents(
     result = equal.withColumnRenamed("id", "first")
     result = result.join(components, "first", "left").withColumn("component", F.coalesce("component", "first"))
     result = written(result.select("key", "n", "component"), "set-components")
-    return rows.join(result, ["key", "n"], "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
-    )
+    linked = rows.join(result, ["key", "n"], "left").select("id", "n", F.coalesce("component", "id"))
+    return linked.union(unnamed).toDF(id_col, "n_shingles", "component_id")
 
 
 def keep_first_of_each(docs: DataFrame, words_each: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

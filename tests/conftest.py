@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "readings", "sensor_messages", "text_lines", "emp_events", "dept_events", "thresholds", "scores",
+    "record_lines",
 )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.jobs import aggregates, joins, ordered, outputs, readings, text, windows
+from tidewater.jobs import aggregates, joins, live, ordered, outputs, readings, text, windows
 
 JOBS = {
     "running_sum": aggregates.running_sum,
@@ -99,4 +99,12 @@ JOBS = {
     "running_total": aggregates.running_total,
     "value_histogram_running": aggregates.value_histogram_running,
     "window_aggregate": windows.window_aggregate,
+    "late_data_job": live.late_data_job,
+    "gateway_outage_job": live.gateway_outage_job,
+    "smooth_levels_job": live.smooth_levels_job,
+    "staff_directory_job": live.staff_directory_job,
+    "interval_join_stream": live.interval_join_stream,
+    "alert_episodes_job": live.alert_episodes_job,
+    "parse_records": live.parse_records,
+    "clean_readings_job": live.clean_readings_job,
 }

@@ -43,6 +43,24 @@ def latest_at_or_before(
     return j.withColumn("_asof", F.greatest("_in", "_cmax")).drop("_in", "_cmax", "_cand", "_t", "_kind", scan.BUCKET)
 
 
+def _threshold_value() -> Column:
+    return F.struct(
+        F.unix_micros("set_at").alias("at"), F.col("change_id").alias("change_id"), F.col("threshold").alias("threshold")
+    )
+
+
+def with_global_threshold(
+    readings: DataFrame, thresholds: DataFrame, default: int = DEFAULT_THRESHOLD, rows_per_bucket: int | None = None
+) -> DataFrame:
+    """``seq, sensor_id, vc, arrival_time`` and the global ``threshold`` in force on arrival."""
+    controls = thresholds.where(F.col("threshold").isNotNull() & F.col("sensor_id").isNull())
+    rated = latest_at_or_before(
+        readings.select("seq", "sensor_id", "vc", "arrival_time"), F.unix_micros("arrival_time"),
+        controls, F.unix_micros("set_at"), _threshold_value(), [], rows_per_bucket,
+    )
+    return rated.withColumn("threshold", F.coalesce("_asof.threshold", F.lit(default))).drop("_asof")
+
+
 def threshold_alerts(
     readings: DataFrame, thresholds: DataFrame, keyed: bool = False, default: int = DEFAULT_THRESHOLD,
     rows_per_bucket: int | None = None,
@@ -61,12 +79,9 @@ def threshold_alerts(
         ctl = ctl.where(F.col("sensor_id").isNotNull())
     else:
         ctl = ctl.where(F.col("sensor_id").isNull())
-    value = F.struct(
-        F.unix_micros("set_at").alias("at"), F.col("change_id").alias("change_id"), F.col("threshold").alias("threshold")
-    )
     j = latest_at_or_before(
         ev.select("seq", "sensor_id", "vc", "arrival_time"), F.unix_micros("arrival_time"),
-        ctl, F.unix_micros("set_at"), value, keys, rows_per_bucket,
+        ctl, F.unix_micros("set_at"), _threshold_value(), keys, rows_per_bucket,
     )
     threshold = F.coalesce(F.col("_asof.threshold"), F.lit(default))
     return j.where(F.col("vc") > threshold).select(

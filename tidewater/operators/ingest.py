@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidewater.sources.messages import committed, decode_text, parse_messages
 
 MAIN_TOPIC = "sensor-readings"
+# The level that a sensor sends when its device fails.
+DEVICE_ERROR = -1
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
@@ -26,6 +28,20 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return g.select("seq", "sensor_id", "ts", "vc", "arrival_time", "source")
 
 
+def checked_readings(readings: DataFrame) -> DataFrame:
+    """Readings with a unified ``clean_id`` and, for unusable ones, the ``reason``.
+
+    Outer spaces go and A to Z become lower case; all other characters stay.
+    """
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    rows = readings.withColumn("clean_id", F.translate(F.trim("sensor_id"), upper, lower))
+    reason = (
+        F.when(F.col("clean_id").isNull() | (F.col("clean_id") == ""), "sensor_id")
+        .when(F.col("ts").isNull(), "ts").when(F.col("vc").isNull(), "vc").when(F.col("vc") == DEVICE_ERROR, "device")
+    )
+    return rows.withColumn("reason", reason)
+
+
 def latest_level(readings: DataFrame) -> DataFrame:
     """Each sensor's reading with the greatest ts, the greatest seq among equal ts."""
     rows = readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("vc").isNotNull())

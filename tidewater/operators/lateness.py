@@ -20,14 +20,19 @@ from tidewater.plans import scan
 GLOBAL_ROWS_PER_BUCKET = 500_000
 
 
-def with_watermark_met(readings: DataFrame, delay_ms: int, rows_per_bucket: int | None = GLOBAL_ROWS_PER_BUCKET) -> DataFrame:
-    """Rows with a non-null ``ts`` plus ``watermark``: max earlier ts - delay - 1 ms."""
+def with_watermark_met(
+    readings: DataFrame, delay_ms: int, rows_per_bucket: int | None = GLOBAL_ROWS_PER_BUCKET, earlier_ts: int | None = None
+) -> DataFrame:
+    """Rows with a non-null ``ts`` plus ``watermark``: max earlier ts - delay - 1 ms.
+
+    ``earlier_ts`` is the greatest ts of rows that came before all of ``readings``.
+    """
     rows = scan.add_bucket(readings.where(F.col("ts").isNotNull()), F.col("seq"), rows_per_bucket)
     inner = rows.withColumn("_prior", F.max("ts").over(scan.slice_window_before([], ["seq"])))
     summary = rows.groupBy(scan.BUCKET).agg(F.max("ts").alias("_bmax"))
     carry = summary.select(scan.BUCKET, F.max("_bmax").over(scan.earlier_buckets([])).alias("_cmax"))
     j = scan.join_carry(inner, carry, [])
-    prior = F.greatest("_prior", "_cmax")
+    prior = F.greatest("_prior", "_cmax", F.lit(earlier_ts).cast("bigint"))
     return j.withColumn("watermark", prior - F.lit(delay_ms + 1)).drop("_prior", "_cmax", scan.BUCKET)
 
 
@@ -37,9 +42,10 @@ def lateness_status(
     delay_ms: int = 3_000,
     lateness_ms: int = 5_000,
     rows_per_bucket: int | None = GLOBAL_ROWS_PER_BUCKET,
+    earlier_ts: int | None = None,
 ) -> DataFrame:
     """Every reading with a ts, labelled with its watermark, window end and status."""
-    rows = with_watermark_met(readings, delay_ms, rows_per_bucket)
+    rows = with_watermark_met(readings, delay_ms, rows_per_bucket, earlier_ts)
     end = floor_to(F.col("ts"), size_ms) + F.lit(size_ms)
     wm = F.col("watermark")
     status = (

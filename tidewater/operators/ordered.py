@@ -182,6 +182,23 @@ def count_window_sliding(
     )
 
 
+def sliding_means(rows: DataFrame, size: int = 3, slide: int = 2) -> DataFrame:
+    """At every ``slide``-th position ``r`` of a sensor, the mean level of its last ``size`` rows.
+
+    ``rows`` has ``sensor_id, r, ts, vc``; positions may start anywhere, so that a stream can
+    continue. An end is left out if its own row is missing. Columns ``sensor_id, r, ts, n, vc_avg``.
+    """
+    # every row goes to the few ends whose windows hold it, so no group exceeds ``size`` rows
+    first, most = F.ceil(F.col("r") / F.lit(slide)) * slide, F.col("r") + F.lit(size - 1)
+    ends = F.when(first <= most, F.sequence(first.cast("bigint"), most.cast("bigint"), F.lit(slide).cast("bigint")))
+    spread = rows.select("sensor_id", "r", "ts", "vc", F.explode(ends).alias("_end"))
+    own = F.col("r") == F.col("_end")
+    windows = spread.groupBy("sensor_id", "_end").agg(
+        F.max("r").alias("r"), F.max(F.when(own, F.col("ts"))).alias("ts"), F.count(F.lit(1)).cast("int").alias("n"), F.avg("vc").alias("vc_avg")
+    )
+    return windows.where(own).select("sensor_id", "r", "ts", "n", "vc_avg")
+
+
 def count_window_tumbling(readings: DataFrame, n: int = 5, rows_per_bucket: int | None = None) -> DataFrame:
     """Disjoint groups of ``n`` consecutive readings per sensor; incomplete tails are dropped."""
     rows = row_numbers(_keyed(readings).select("seq", "sensor_id", "vc"), ["sensor_id"], rows_per_bucket=rows_per_bucket)

@@ -18,6 +18,7 @@ EMP_SCHEMA = "empno BIGINT, ename STRING, deptno BIGINT, ts BIGINT"
 DEPT_SCHEMA = "deptno BIGINT, dname STRING, ts BIGINT"
 THRESHOLDS_SCHEMA = "change_id BIGINT, sensor_id STRING, threshold INT, set_at TIMESTAMP"
 SCORES_SCHEMA = "name STRING, score INT, weight INT"
+RECORD_LINES_SCHEMA = "line_id BIGINT, feed STRING, received_at TIMESTAMP, line STRING"
 
 SCHEMAS = {
     "readings": READINGS_SCHEMA,
@@ -27,6 +28,7 @@ SCHEMAS = {
     "dept_events": DEPT_SCHEMA,
     "thresholds": THRESHOLDS_SCHEMA,
     "scores": SCORES_SCHEMA,
+    "record_lines": RECORD_LINES_SCHEMA,
 }
 
 

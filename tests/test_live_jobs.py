@@ -8,6 +8,8 @@ import pytest
 from tests.conftest import assert_same_rows, duck
 from tests.test_streaming import run, stage_files, stream_of
 from tidewater.jobs import reference_sql
+from tidewater.jobs.readings import sensor_alert_job
+from tidewater.sinks import writer
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming import smoothing, staff, store, watch
 
@@ -67,3 +69,20 @@ def test_a_batch_that_runs_again_changes_nothing(spark):
     assert len(before["tables"]["latest"]) < store.MOST_PARTS
     want = {(0, 9), (1, 7), (2, 8), (7, 0)}
     assert {tuple(r) for r in again.read("latest").collect()} == want == {tuple(r) for r in again.settle().read("latest").collect()}
+
+
+def test_alert_job_resumes_without_repeats(spark, tiny):
+    base = tempfile.mkdtemp(prefix="alerts-")
+    for half in ([0, 2], [2, 4]):
+        stage_files(f"{tiny}/readings.parquet", f"{base}/in/readings.parquet", 4, "seq", *half)
+        stage_files(f"{tiny}/thresholds.parquet", f"{base}/in/thresholds.parquet", 1, "set_at")
+        alerts = sensor_alert_job(spark, f"{base}/in", f"{base}/job")
+    assert_same_rows(alerts, duck(tiny), reference_sql("sensor_alert_job"))
+
+
+def test_the_row_writer_takes_a_uri(spark):
+    folder = tempfile.mkdtemp(prefix="rows-")
+    rows = [("a", 1, 2), (None, None, None), ("b", 3, 4)]
+    frame = spark.createDataFrame(rows, "id STRING, ts BIGINT, vc INT").repartition(2)
+    frame.write.format(writer.register(spark)).option("path", f"file:{folder}/store").mode("append").save()
+    assert sorted((tuple(r) for r in writer.read_store(spark, f"file:{folder}/store").collect()), key=repr) == sorted(rows, key=repr)

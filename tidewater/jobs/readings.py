@@ -11,6 +11,7 @@ from tidewater.plans.session import fresh_dir, written
 from tidewater.sources.messages import parse_messages
 from tidewater.sources.tables import READINGS_SCHEMA, read_table, stream_table, table_path
 from tidewater.streaming.sinks import landed
+from tidewater.streaming.store import Table, TableStore
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +171,15 @@ def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sensor_alert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Jump, threshold and silence alerts in one table, from the landed stream of readings."""
-    readings = landed(stream_table(spark, folder, "readings"), fresh_dir(spark, "alerts"), READINGS_SCHEMA)
-    return written(sensor_alerts(readings, read_table(spark, folder, "thresholds")), "alerts")
+def sensor_alert_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Jump, threshold and silence alerts over the stream of readings, in a table partitioned by kind.
+
+    Run again with the same ``base``, it reads only new files, and the table written from all
+    landed readings takes the place of the one before, so no alert is repeated.
+    """
+    base = base or fresh_dir(spark, "alerts")
+    readings = landed(stream_table(spark, folder, "readings"), base, READINGS_SCHEMA)
+    table = Table("kind STRING, seq BIGINT, sensor_id STRING, vc INT", replace=True, partition_by=("kind",))
+    store = TableStore(spark, f"{base}/tables", {"alerts": table})
+    store.commit(store.manifest["batch"] + 1, {"alerts": sensor_alerts(readings, read_table(spark, folder, "thresholds"))})
+    return store.read("alerts")

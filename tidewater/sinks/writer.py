@@ -10,7 +10,6 @@ carries the task and attempt, and only committed files count.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -21,6 +20,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from tidewater.sinks.storage import open_storage
+
 
 @dataclass
 class FileCommit(WriterCommitMessage):
@@ -32,13 +33,14 @@ class FileConnection:
     """The example connection: an open file in ``folder``; ``insert`` writes one row."""
 
     def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f".pending-{uuid.uuid4().hex}.jsonl")
-        self.handle = open(self.path, "w", encoding="utf-8")
+        files, root = open_storage(folder)
+        files.create_dir(root)
+        self.path = f"{root}/.pending-{uuid.uuid4().hex}.jsonl"
+        self.handle = files.open_output_stream(self.path)
         self.rows = 0
 
     def insert(self, row: dict) -> None:
-        self.handle.write(json.dumps(row) + "\n")
+        self.handle.write(json.dumps(row).encode() + b"\n")
         self.rows += 1
 
     def close(self) -> None:
@@ -59,15 +61,16 @@ class RowStoreWriter(DataSourceWriter):
         return FileCommit(conn.path, conn.rows)
 
     def commit(self, messages):
+        files, _ = open_storage(self.folder)
         for m in messages:
             if m is not None:
-                final = os.path.join(os.path.dirname(m.path), os.path.basename(m.path).replace(".pending-", "part-"))
-                os.replace(m.path, final)
+                files.move(m.path, m.path.replace("/.pending-", "/part-"))
 
     def abort(self, messages):
+        files, _ = open_storage(self.folder)
         for m in messages:
-            if m is not None and os.path.exists(m.path):
-                os.remove(m.path)
+            if m is not None:
+                files.delete_file(m.path)
 
 
 class RowStoreStreamWriter(DataSourceStreamWriter):

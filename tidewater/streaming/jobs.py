@@ -15,6 +15,7 @@ from tidewater.operators.ordered import row_numbers
 from tidewater.operators.words import tokenize
 from tidewater.sources.messages import committed, parse_messages
 from tidewater.streaming import sinks
+from tidewater.streaming.store import Table, TableStore, latest, start
 
 
 def word_count_updates(lines: DataFrame) -> DataFrame:
@@ -44,41 +45,51 @@ def start_message_ingest(
     trigger: dict | None = None,
 ):
     """Ingest committed messages of ``topic``: bad values go to the quarantine with the raw
-    value and reason; parsed readings are reduced per (sensor_id, ts) and upserted."""
+    value and reason; parsed readings are merged into one row per (sensor_id, ts)."""
     kept = committed(messages, topic)
     parsed = parse_messages(kept, keep=("topic", "partition", "offset", "timestamp", "value"))
 
     def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(ingest.rejects(batch), quarantine, batch_id)
 
-    fn = sinks.upsert_batches(ingest.latest_by_reading_key, target, side=quarantine_batch)
-    return (
-        parsed.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(fn)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    store = readings_store(messages.sparkSession, target)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        quarantine_batch(batch, batch_id)
+        store.commit(batch_id, {"readings": ingest.latest_by_reading_key(batch)})
+
+    return start(parsed, store, merge_batch, trigger, checkpoint)
+
+
+def readings_store(spark: SparkSession, target: str) -> TableStore:
+    """Table ``readings`` with the latest delivery of each (sensor_id, ts)."""
+    schema = "sensor_id STRING, ts BIGINT, vc INT, event_time TIMESTAMP, partition INT, offset BIGINT, _delivered TIMESTAMP"
+    return TableStore(spark, target, {"readings": Table(schema, latest(["sensor_id", "ts"], ["_delivered", "partition", "offset"]))})
 
 
 def ingested_readings(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted readings table: the latest delivery per (sensor_id, ts)."""
-    version = F.struct("_delivered", "partition", "offset")
-    return sinks.current_table(spark, target, ["sensor_id", "ts"], version).drop("_delivered")
+    """The merged readings table, stored with one row for each (sensor_id, ts)."""
+    return readings_store(spark, target).settle().read("readings").drop("_delivered")
 
 
 def start_latest_level(readings: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
-    """Upsert each sensor's latest reading by event time as readings arrive."""
-    return (
-        readings.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(sinks.upsert_batches(ingest.latest_level, target))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    """Merge each sensor's latest reading by event time into a table as readings arrive."""
+    store = levels_store(readings.sparkSession, target)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        store.commit(batch_id, {"levels": ingest.latest_level(batch)})
+
+    return start(readings, store, merge_batch, trigger, checkpoint)
+
+
+def levels_store(spark: SparkSession, target: str) -> TableStore:
+    """Table ``levels``. A later batch never replaces a newer reading: rows compete on (ts, seq)."""
+    return TableStore(spark, target, {"levels": Table("sensor_id STRING, seq BIGINT, ts BIGINT, vc INT", latest(["sensor_id"], ["ts", "seq"]))})
 
 
 def latest_levels(spark: SparkSession, target: str) -> DataFrame:
-    """A later batch never replaces a newer reading: candidates compete on (ts, seq)."""
-    return sinks.current_table(spark, target, ["sensor_id"], F.struct("ts", "seq"))
+    """The merged table, stored with one row for each sensor."""
+    return levels_store(spark, target).settle().read("levels")
 
 
 JUMP_OUTPUT = "seq LONG, sensor_id STRING, vc INT, prev INT"

@@ -3,9 +3,7 @@
 Each micro-batch is written into its own ``batch_id=<n>`` folder with overwrite, so a batch
 that is re-run after a failure replaces its earlier output instead of adding to it.
 Together with the stream's checkpoint (source offsets plus commit log) every input row
-lands exactly once. Upserts keep the same per-batch layout: each batch writes its reduced
-rows, and the current table is the latest version of every key across batches, which a
-compaction job may rewrite as one base table.
+lands exactly once. Tables merged by key are in :mod:`tidewater.streaming.store`.
 """
 
 from __future__ import annotations
@@ -48,24 +46,6 @@ def read_appended(spark: SparkSession, target: str, schema: str | None = None) -
     return reader.parquet(target).drop(BATCH_COLUMN)
 
 
-def upsert_batches(
-    reduce_batch: Callable[[DataFrame], DataFrame], target: str, side: Callable[[DataFrame, int], None] | None = None
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``reduce_batch(batch)`` (one row per key) to the
-    batch's own folder; ``side`` handles other outputs, such as a quarantine."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if side is not None:
-                side(batch, batch_id)
-            write_batch(reduce_batch(batch), target, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run
-
-
 def current_table(spark: SparkSession, target: str, keys: list[str], version: Column | None = None) -> DataFrame:
     """The latest row per key over all batch folders.
 
@@ -80,11 +60,6 @@ def current_table(spark: SparkSession, target: str, keys: list[str], version: Co
     return g.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in value_cols])
 
 
-def compact(spark: SparkSession, target: str, keys: list[str], base: str, version: Column | None = None) -> None:
-    """Write the current table as one base table at ``base`` (a new folder)."""
-    current_table(spark, target, keys, version).write.mode("overwrite").parquet(base)
-
-
 def run_to_end(query, timeout_s: float | None = None) -> None:
     """Wait until an ``availableNow`` query has read all of its input.
 

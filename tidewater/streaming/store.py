@@ -40,6 +40,7 @@ class Table:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     replace: bool = False
+    partition_by: tuple[str, ...] = ()
 
 
 def latest(keys: list[str], version: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -87,12 +88,12 @@ class TableStore:
         parts, table = self.manifest["tables"].get(name, []), self.tables[name]
         if not parts:
             return self.empty(name)
-        rows = self.spark.read.schema(table.schema).parquet(*[f"{self.base}/{part}" for part in parts])
+        rows = self.spark.read.schema(table.schema).parquet(*[f"{self.base}/{part}" for part in parts]).select(*self.empty(name).columns)
         return table.merge(rows) if table.merge and len(parts) > 1 else rows
 
     def _write(self, name: str, rows: DataFrame) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
-        rows.select(*self.empty(name).columns).write.parquet(f"{self.base}/{part}")
+        rows.select(*self.empty(name).columns).write.partitionBy(*self.tables[name].partition_by).parquet(f"{self.base}/{part}")
         return part
 
     def commit(self, batch_id: int, changes: dict[str, DataFrame], facts: dict | None = None, anew: bool = False) -> None:
@@ -127,8 +128,11 @@ class TableStore:
         return self
 
 
-def start(stream: DataFrame, store: TableStore, step: Callable[[DataFrame, int], None], trigger: dict | None = None):
-    """Run ``step(batch, batch_id)`` once for each batch; it commits to ``store``."""
+def start(stream: DataFrame, store: TableStore, step: Callable[[DataFrame, int], None], trigger: dict | None = None, checkpoint: str | None = None):
+    """Run ``step(batch, batch_id)`` once for each batch; it commits to ``store``.
+
+    The checkpoint lies beside the tables unless given.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if store.covers(batch_id):
@@ -140,7 +144,7 @@ def start(stream: DataFrame, store: TableStore, step: Callable[[DataFrame, int],
             batch.unpersist()
 
     return (
-        stream.writeStream.option("checkpointLocation", f"{store.base}/checkpoint")
+        stream.writeStream.option("checkpointLocation", checkpoint or f"{store.base}/checkpoint")
         .foreachBatch(run)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    byte_bpe, line_dedup, ngram_join, packing, quality_ranking, quality_rules, sharding, token_counts, token_files,
-    vector_join,
+    alignment, byte_bpe, lexical_search, line_dedup, ngram_join, packing, quality_ranking, quality_rules, sharding,
+    token_counts, token_files, vector_join, vector_search,
 )
 from tidewater.llm.texts import vocabulary_file
 from tidewater.sources.tables import read_table
@@ -87,3 +87,20 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without passages of 50 words or more that an earlier document holds."""
     cleaned = line_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "removed_lines", "first_ids")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest inner product."""
+    rows = read_table(spark, folder, "embeddings")
+    return vector_search.highest_products(rows, rows.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how usual their links are."""
+    docs = read_table(spark, folder, "documents")
+    return alignment.alignment_statistics(docs, vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)

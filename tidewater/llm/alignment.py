@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.byte_bpe import LOOSE_SPACE
-from tidewater.llm.texts import ROWS_AT_ONCE, Remembered, map_texts
+from tidewater.llm.texts import ROWS_AT_ONCE, map_texts
 from tidewater.llm.token_counts import MARK, WordCounter
 from tidewater.llm.word_ids import byte_letters
 from tidewater.plans.session import written
 
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 300_000
+TEXTS_AT_ONCE = 50
+# Links up to which a group's tokens are paired one by one; larger groups count equal pairs first.
+SMALL_GROUP = 256
+ONE = array("q", [1])
 # Most frequent id pairs that every task gets; all others are joined.
 FREQUENT_PAIRS = 200_000
 # The rules of byte-level vocabularies that cut texts before each word.
@@ -79,56 +85,89 @@ class Aligner:
         self.first = Tokenizer.from_str(self.definition.decode())
         self.first.encode_special_tokens = True
         values = {letter: byte for byte, letter in enumerate(byte_letters())}
-        self.bytes_a = {i: bytes(map(values.__getitem__, token)) for token, i in self.first.get_vocab().items() if set(token) <= set(values)}
+        tokens = (self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size()))
+        self.bytes_a = [bytes(map(values.__getitem__, token)) if set(token) <= set(values) else b"" for token in tokens]
         counter = WordCounter(self.model)
         self.second = counter.library
         self.bytes_b = [self._piece(i) for i in range(self.second.get_piece_size())]
         rules = json.loads(self.definition)
         self.by_word = counter.by_word and rules["normalizer"] is None and rules["pre_tokenizer"] == BYTE_LEVEL
-        self.words = Remembered(self.whole, REMEMBERED_WORDS)
+        self.words: dict[str, Aligned | None] = {}
 
     def _piece(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace(MARK, " ").encode()
 
-    def whole(self, text: str) -> Aligned | None:
-        """Space and ``text`` by A, ``text`` by B; None if either loses or changes bytes."""
-        a, b = self.first.encode(" " + text, add_special_tokens=False).ids, self.second.encode(text)
-        held_a, held_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
+    def aligned(self, text: str, a: list[int], b: list[int]) -> Aligned | None:
+        """The alignment of ``a``, ids of a space and ``text``, with ``b``; None if either changes bytes."""
+        bytes_a, bytes_b = self.bytes_a, self.bytes_b
+        held_a, held_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
         if not b"".join(held_a) == b"".join(held_b) == b" " + text.encode():
             return None
-        ends_a, ends_b = np.cumsum([*map(len, held_a)]).tolist(), np.cumsum([*map(len, held_b)]).tolist()
+        ends_a, ends_b = list(accumulate(map(len, held_a))), list(accumulate(map(len, held_b)))
         if len(a) <= len(b):
             cuts = common_places(ends_a, ends_b)
         else:
             cuts = ((i, j) for j, i in common_places(ends_b, ends_a))
-        groups, links, from_a, from_b = [], Counter(), 0, 0
+        groups, pairs, repeats, from_a, from_b = [], [], {}, 0, 0
         for i, j in cuts:
-            in_a, in_b = a[from_a : i + 1], b[from_b : j + 1]
-            from_a, from_b = i + 1, j + 1
-            groups.append(",".join(map(str, in_a)) + "|" + ",".join(map(str, in_b)))
-            if len(in_a) == len(in_b) == 1:
-                links[in_a[0] << 32 | in_b[0]] += 1
+            if i == from_a and j == from_b:
+                x, y = a[i], b[j]
+                groups.append(f"{x}|{y}")
+                pairs.append(x << 32 | y)
             else:
-                others = Counter(in_b).items()
-                for x, times in Counter(in_a).items():
-                    for y, other_times in others:
-                        links[x << 32 | y] += times * other_times
-        pairs, counts = np.array([*links], "i8"), np.array([*links.values()], "i8")
-        return Aligned(len(a), len(b), len(groups), int(counts.sum()), ";".join(groups), pairs.tobytes(), counts.tobytes())
-
-    def align(self, text: str) -> Aligned:
-        """The alignment of a whole text; empty if there are no tokens, or they don't give back its bytes."""
-        if not text:
-            return Aligned()
-        if not self.by_word or text[0] == " " or MARK in text or LOOSE_SPACE.search(text):
-            return self.whole(text) or Aligned()
-        parts = [self.words[word] for word in text.split(" ")]
+                in_a, in_b = a[from_a : i + 1], b[from_b : j + 1]
+                groups.append(",".join(map(str, in_a)) + "|" + ",".join(map(str, in_b)))
+                if len(in_a) * len(in_b) <= SMALL_GROUP:
+                    pairs += [x << 32 | y for x in in_a for y in in_b]
+                else:
+                    others = Counter(in_b).items()
+                    for x, times in Counter(in_a).items():
+                        for y, other_times in others:
+                            repeats[len(pairs)] = times * other_times
+                            pairs.append(x << 32 | y)
+            from_a, from_b = i + 1, j + 1
+        counts = ONE * len(pairs)
+        for place, count in repeats.items():
+            counts[place] = count
+        return Aligned(len(a), len(b), len(groups), sum(counts) if repeats else len(pairs), ";".join(groups), array("q", pairs).tobytes(), counts.tobytes())
+
+    def _encoded(self, texts: list[str]) -> list[Aligned | None]:
+        a = self.first.encode_batch([" " + text for text in texts], add_special_tokens=False)
+        b = self.second.encode(texts, num_threads=1)
+        return [self.aligned(text, x.ids, y) for text, x, y in zip(texts, a, b, strict=True)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Align all of ``words`` that are not known yet, in one call of each library."""
+        new = [word for word in words if word not in self.words]
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
+            self.words.clear()
+            new = list(words)
+        self.words.update(zip(new, self._encoded(new), strict=True))
+
+    def _joined(self, words: list[str]) -> Aligned:
+        parts = [self.words[word] for word in words]
         if None in parts:
             return Aligned()
         n_a, n_b, n_groups, n_links, groups, pairs, counts = zip(*parts)
         return Aligned(sum(n_a), sum(n_b), sum(n_groups), sum(n_links), ";".join(groups), b"".join(pairs), b"".join(counts))
 
+    def align(self, texts: list[str]) -> Iterator[Aligned]:
+        """The alignments of whole texts; empty if there are no tokens, or they don't give back the bytes."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[start : start + TEXTS_AT_ONCE]
+            split = [None if self._is_loose(text) else text.split(" ") for text in some]
+            self._learn({word for words in split if words for word in words})
+            for text, words in zip(some, split, strict=True):
+                if not text:
+                    yield Aligned()
+                else:
+                    yield self._joined(words) if words else self._encoded([text])[0] or Aligned()
+
+    def _is_loose(self, text: str) -> bool:
+        """Whether a text can't be aligned word by word."""
+        return not self.by_word or not text or text[0] == " " or MARK in text or LOOSE_SPACE.search(text) is not None
+
 
 def align_texts(docs: DataFrame, definition: bytes, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row the id and ``groups``: ids of A and B that cover the same bytes, as ``a1,a2|b1;a3|b2``.
@@ -137,55 +176,63 @@ def align_texts(docs: DataFrame, definition: bytes, model: bytes, id_col: str =
     tokens don't give back their bytes, have no groups.
     """
     aligner = docs.sparkSession.sparkContext.broadcast(Aligner(definition, model))
-    return map_texts(docs, "groups STRING", lambda texts: [[aligner.value.align(t).groups for t in texts]], id_col, text_col)
+    return map_texts(docs, "groups STRING", lambda texts: [[one.groups for one in aligner.value.align(texts)]], id_col, text_col)
 
 
 def _alignments(docs: DataFrame, definition: bytes, model: bytes) -> DataFrame:
     aligner = docs.sparkSession.sparkContext.broadcast(Aligner(definition, model))
 
     def compute(texts: list[str]) -> list:
-        made = [aligner.value.align(text) for text in texts]
-        pairs, counts = [], []
-        for one in made:
-            distinct, place = np.unique(np.frombuffer(one.pairs, "i8"), return_inverse=True)
-            pairs.append(distinct)
-            counts.append(np.bincount(place, np.frombuffer(one.counts, "i8"), len(distinct)).astype("i8"))
-        digests = [hashlib.sha256(one.groups.encode()).hexdigest() if one.groups else "" for one in made]
-        return [*([one[i] for one in made] for i in range(4)), digests, pairs, counts]
-
-    columns = "n_a BIGINT, n_b BIGINT, n_groups BIGINT, n_links BIGINT, groups_sha256 STRING, pairs ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+        numbers, digests, a, b, counts = [], [], [], [], []
+        for one in aligner.value.align(texts):
+            numbers.append(one[:4])
+            digests.append(hashlib.sha256(one.groups.encode()).hexdigest() if one.groups else "")
+            pairs, place = np.unique(np.frombuffer(one.pairs, "i8"), return_inverse=True)
+            a.append((pairs >> 32).astype("i4"))
+            b.append(pairs.astype("i4"))
+            counts.append(np.bincount(place, np.frombuffer(one.counts, "i8"), len(pairs)).astype("i8"))
+        return [*zip(*numbers, strict=True), digests, a, b, counts]
+
+    # ids of each side in a column of its own: their few distinct values are stored in about two bytes each
+    columns = "n_a BIGINT, n_b BIGINT, n_groups BIGINT, n_links BIGINT, groups_sha256 STRING, a ARRAY<INT>, b ARRAY<INT>, counts ARRAY<BIGINT>"
     return map_texts(docs, columns, compute, "id").withColumn("row", F.monotonically_increasing_id())
 
 
 def _rated_pairs(aligned: DataFrame) -> DataFrame:
     """Each id pair with the number of texts that link it, and whether no pair of its A id has more."""
-    counted = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
-    counted = written(counted.withColumn("a", F.shiftright("pair", 32)), "pair-counts")
+    links = aligned.select(F.explode(F.arrays_zip("a", "b")).alias("link")).select("link.a", "link.b")
+    counted = written(links.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "pair-counts")
     most = counted.groupBy("a").agg(F.max("n").alias("most"))
-    return written(counted.join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "rated-pairs")
+    return written(counted.join(most, "a").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best")), "rated-pairs")
+
+
+def _keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a.astype("i8") << 32 | b
 
 
 def _known_sums(aligned: DataFrame, rated: DataFrame) -> DataFrame:
-    """Sums over the links of frequent pairs, and the ``pairs`` and ``counts`` that are left."""
-    known = rated.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toPandas().sort_values("pair")
-    shared = aligned.sparkSession.sparkContext.broadcast([known["pair"].to_numpy("i8"), known["n"].to_numpy("i8"), known["best"].to_numpy(bool)])
+    """Sums over the links of frequent pairs, and the ``a``, ``b`` and ``counts`` that are left."""
+    known = rated.orderBy(F.desc("n"), "a", "b").limit(FREQUENT_PAIRS).toPandas().sort_values(["a", "b"])
+    known = [_keys(known["a"].to_numpy("i4"), known["b"].to_numpy("i4")), known["n"].to_numpy("i8"), known["best"].to_numpy(bool)]
+    shared = aligned.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, totals, best = shared.value
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
-                pairs, counts = (batch.column(i).flatten().to_numpy() for i in (1, 2))
+                a, b, counts = (batch.column(i).flatten().to_numpy() for i in (1, 2, 3))
+                pairs = _keys(a, b)
                 ends = np.append(0, np.cumsum(batch.column(1).value_lengths().to_numpy()))
                 at = np.searchsorted(keys, pairs).clip(0, max(0, len(keys) - 1))
                 found = keys[at] == pairs
                 sums = [np.diff(np.append(0, np.cumsum(counts * found * rating[at]))[ends]) for rating in (best, totals)]
                 left = pa.array(np.append(0, np.cumsum(~found))[ends], pa.int32())
-                rest = [pa.ListArray.from_arrays(left, pa.array(values[~found])) for values in (pairs, counts)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sums), *rest], names=["row", "n_best", "count_sum", "pairs", "counts"])
+                rest = [pa.ListArray.from_arrays(left, pa.array(values[~found])) for values in (a, b, counts)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sums), *rest], names=["row", "n_best", "count_sum", "a", "b", "counts"])
 
-    schema = "row BIGINT, n_best BIGINT, count_sum BIGINT, pairs ARRAY<BIGINT>, counts ARRAY<BIGINT>"
-    return aligned.select("row", "pairs", "counts").mapInArrow(run, schema)
+    schema = "row BIGINT, n_best BIGINT, count_sum BIGINT, a ARRAY<INT>, b ARRAY<INT>, counts ARRAY<BIGINT>"
+    return aligned.select("row", "a", "b", "counts").mapInArrow(run, schema)
 
 
 def alignment_statistics(docs: DataFrame, definition: bytes, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -200,8 +247,8 @@ def alignment_statistics(docs: DataFrame, definition: bytes, model: bytes, id_co
     aligned = written(_alignments(texts, definition, model), "alignments")
     rated = _rated_pairs(aligned)
     sums = written(_known_sums(aligned, rated), "frequent-links")
-    rest = sums.select("row", F.explode(F.arrays_zip("pairs", "counts")).alias("link")).select("row", F.col("link.pairs").alias("pair"), "link.counts")
-    rest = rest.join(rated, "pair").groupBy("row").agg(
+    rest = sums.select("row", F.explode(F.arrays_zip("a", "b", "counts")).alias("link")).select("row", "link.*")
+    rest = rest.join(rated, ["a", "b"]).groupBy("row").agg(
         F.sum(F.col("counts") * F.col("best").cast("bigint")).alias("rest_best"), F.sum(F.col("counts") * F.col("n")).alias("rest_sum")
     )
     both = aligned.join(sums.select("row", "n_best", "count_sum"), "row").join(rest, "row", "left")

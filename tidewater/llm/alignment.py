@@ -92,14 +92,17 @@ class Aligner:
         self.bytes_b = [self._piece(i) for i in range(self.second.get_piece_size())]
         rules = json.loads(self.definition)
         self.by_word = counter.by_word and rules["normalizer"] is None and rules["pre_tokenizer"] == BYTE_LEVEL
-        self.words: dict[str, Aligned | None] = {}
+        self.words: dict[str, tuple | None] = {}
 
     def _piece(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace(MARK, " ").encode()
 
-    def aligned(self, text: str, a: list[int], b: list[int]) -> Aligned | None:
-        """The alignment of ``a``, ids of a space and ``text``, with ``b``; None if either changes bytes."""
+    def aligned(self, text: str, a: list[int], b: list[int]) -> tuple | None:
+        """The fields of ``Aligned`` for ``a``, ids of a space and ``text``, and ``b``; None if either changes bytes.
+
+        Plain tuples of plain values are not traced by the garbage collector, however many are kept.
+        """
         bytes_a, bytes_b = self.bytes_a, self.bytes_b
         held_a, held_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
         if not b"".join(held_a) == b"".join(held_b) == b" " + text.encode():
@@ -130,9 +133,10 @@ class Aligner:
         counts = ONE * len(pairs)
         for place, count in repeats.items():
             counts[place] = count
-        return Aligned(len(a), len(b), len(groups), sum(counts) if repeats else len(pairs), ";".join(groups), array("q", pairs).tobytes(), counts.tobytes())
+        links = sum(counts) if repeats else len(pairs)
+        return len(a), len(b), len(groups), links, ";".join(groups), array("q", pairs).tobytes(), counts.tobytes()
 
-    def _encoded(self, texts: list[str]) -> list[Aligned | None]:
+    def _encoded(self, texts: list[str]) -> list[tuple | None]:
         a = self.first.encode_batch([" " + text for text in texts], add_special_tokens=False)
         b = self.second.encode(texts, num_threads=1)
         return [self.aligned(text, x.ids, y) for text, x, y in zip(texts, a, b, strict=True)]
@@ -162,7 +166,7 @@ class Aligner:
                 if not text:
                     yield Aligned()
                 else:
-                    yield self._joined(words) if words else self._encoded([text])[0] or Aligned()
+                    yield self._joined(words) if words else Aligned(*(self._encoded([text])[0] or ()))
 
     def _is_loose(self, text: str) -> bool:
         """Whether a text can't be aligned word by word."""

@@ -8,10 +8,11 @@ import pytest
 from tests.conftest import assert_same_rows, duck
 from tests.test_streaming import run, stage_files, stream_of
 from tidewater.jobs import reference_sql
+from tidewater.jobs.live import sustained_level_job
 from tidewater.jobs.readings import sensor_alert_job
 from tidewater.sinks import writer
 from tidewater.sources.tables import SCHEMAS
-from tidewater.streaming import smoothing, staff, store, watch
+from tidewater.streaming import history, smoothing, staff, store, sustained, watch
 
 JOBS = {
     "late_data_job": (["readings"], watch.late_data_store, watch.start_late_data, "windows"),
@@ -19,7 +20,11 @@ JOBS = {
     "smooth_levels_job": (["sensor_messages"], smoothing.smoothing_store, smoothing.start_smoothing, "levels"),
     "staff_directory_job": (["record_lines"], staff.directory_store, staff.start_directory, "directory"),
     "interval_join_stream": (["emp_events", "dept_events"], staff.pair_store, staff.start_interval_join, "pairs"),
+    "staff_history_job": (["record_lines"], history.history_store, history.start_history, "history"),
+    "staff_shifts_job": (["emp_events"], history.shift_store, history.start_shifts, "shifts"),
 }
+# What turns a stored table into the job's result, where that is more than its rows.
+VIEWS = {"staff_shifts_job": history.shift_totals}
 ORDER = {"readings": "seq", "sensor_messages": "timestamp", "record_lines": "received_at", "emp_events": "empno", "dept_events": "deptno"}
 
 
@@ -37,7 +42,8 @@ def test_any_batches_and_a_restart_give_the_same_table(spark, tiny, odd, name, o
         run(begin(*[stream_of(spark, f"{base}/in/{table}", table) for table in tables], job))
     job = make_store(spark, f"{base}/job").settle()
     assert all(len(parts) == 1 for table, parts in job.manifest["tables"].items() if job.tables[table].merge)
-    assert_same_rows(job.read(result).drop("batch"), duck(folder), reference_sql(name))
+    rows = VIEWS.get(name, lambda table: table)(job.read(result).drop("batch"))
+    assert_same_rows(rows, duck(folder), reference_sql(name))
 
 
 def reading(seq, source, second):
@@ -80,6 +86,31 @@ def test_alert_job_resumes_without_repeats(spark, tiny):
     assert_same_rows(alerts, duck(tiny), reference_sql("sensor_alert_job"))
 
 
+@pytest.mark.parametrize("halves", [([0, 2], [2, 4]), ([2, 4], [0, 2])])
+def test_sustained_levels_resume_in_any_order(spark, tiny, halves):
+    base = tempfile.mkdtemp(prefix="sustained-")
+    stage_files(f"{tiny}/thresholds.parquet", f"{base}/in/thresholds.parquet", 1, "set_at")
+    for half in halves:
+        stage_files(f"{tiny}/readings.parquet", f"{base}/in/readings.parquet", 4, "seq", *half)
+        alarms = sustained_level_job(spark, f"{base}/in", f"{base}/job")
+    assert_same_rows(alarms, duck(tiny), reference_sql("sustained_level_job"))
+
+
+def test_an_alarm_falls_due_while_its_sensor_is_silent(spark):
+    """Made-up levels: ``a`` stays high, ``b`` falls at the very instant its alarm is due."""
+    base = tempfile.mkdtemp(prefix="due-")
+    job = sustained.sustained_store(spark, f"{base}/job")
+    start = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
+    limits = spark.createDataFrame([(i, s, 5, start) for i, s in enumerate("ab")], SCHEMAS["thresholds"])
+    seen = []
+    for batch in ([(1, "a", 0, 9), (2, "b", 1, 8)], [(3, "a", 5, 7), (4, "c", 10, 1)], [(5, "b", 11, 2), (6, "c", 12, 1)], [(7, "a", 30, 6)]):
+        rows = [(seq, sensor, 0, vc, start + datetime.timedelta(seconds=second), "gw") for seq, sensor, second, vc in batch]
+        spark.createDataFrame(rows, SCHEMAS["readings"]).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        run(sustained.start_sustained(stream_of(spark, f"{base}/in", "readings"), job, limits, hold_ms=10_000))
+        seen.append([(r.sensor_id, r.seq, r.n, r.vc_max) for r in job.read("alarms").collect()])
+    assert seen == [[], [], [("a", 1, 2, 9)], [("a", 1, 2, 9)]]
+
+
 def test_the_row_writer_takes_a_uri(spark):
     folder = tempfile.mkdtemp(prefix="rows-")
     rows = [("a", 1, 2), (None, None, None), ("b", 3, 4)]

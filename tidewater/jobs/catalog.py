@@ -107,4 +107,10 @@ JOBS = {
     "alert_episodes_job": live.alert_episodes_job,
     "parse_records": live.parse_records,
     "clean_readings_job": live.clean_readings_job,
+    "level_series_job": live.level_series_job,
+    "confirmed_alerts_job": live.confirmed_alerts_job,
+    "delivery_report_job": live.delivery_report_job,
+    "staff_history_job": live.staff_history_job,
+    "staff_shifts_job": live.staff_shifts_job,
+    "sustained_level_job": live.sustained_level_job,
 }

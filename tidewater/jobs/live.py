@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import ingest
+from tidewater.operators import ingest, series
 from tidewater.operators.episodes import alert_episodes
 from tidewater.plans.session import fresh_dir, written
 from tidewater.sources.records import FIELDS, parse_feed_lines
 from tidewater.sources.tables import read_table, stream_table
-from tidewater.streaming import smoothing, staff, watch
+from tidewater.streaming import history, smoothing, staff, sustained, watch
 from tidewater.streaming.sinks import run_to_end
 
 
@@ -72,5 +72,42 @@ def clean_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Usable readings with unified sensor ids, each once; rejected rows go to their own table."""
     checked = ingest.checked_readings(read_table(spark, folder, "readings"))
     written(checked.where(F.col("reason").isNotNull()).drop("clean_id"), "rejected_readings")
-    usable = checked.where(F.col("reason").isNull()).withColumn("sensor_id", F.col("clean_id")).drop("clean_id", "reason")
-    return written(ingest.dedupe_readings(usable), "clean_readings")
+    return written(ingest.usable_readings(checked), "clean_readings")
+
+
+def level_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's level every five minutes, with gaps of less than an hour filled."""
+    return series.level_series(ingest.usable_readings(ingest.checked_readings(read_table(spark, folder, "readings"))))
+
+
+def confirmed_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Jump alerts with the number of other sensors of the gateway that jumped within a minute: floods have many."""
+    usable = ingest.usable_readings(ingest.checked_readings(read_table(spark, folder, "readings")))
+    # the alerts are counted and scanned several times, so the cleaning is done once
+    return series.confirmed_alerts(written(usable, "readings_for_alerts"))
+
+
+def delivery_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each gateway and day: readings kept, re-sent and unusable, and how long delivery took."""
+    return series.delivery_report(ingest.checked_readings(read_table(spark, folder, "readings")))
+
+
+def staff_history_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Each employee's periods of unchanged name and department, from raw lines in any order."""
+    store = history.history_store(spark, base or fresh_dir(spark, "staff_history"))
+    run_to_end(history.start_history(stream_table(spark, folder, "record_lines"), store))
+    return store.settle().read("history").drop("batch")
+
+
+def staff_shifts_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Employee events grouped into shifts that breaks of over four hours separate."""
+    store = history.shift_store(spark, base or fresh_dir(spark, "staff_shifts"))
+    run_to_end(history.start_shifts(stream_table(spark, folder, "emp_events"), store))
+    return history.shift_totals(store.settle().read("shifts"))
+
+
+def sustained_level_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """One alarm for each time that a sensor stayed above its own threshold for ten minutes."""
+    store = sustained.sustained_store(spark, base or fresh_dir(spark, "sustained_levels"))
+    run_to_end(sustained.start_sustained(stream_table(spark, folder, "readings"), store, read_table(spark, folder, "thresholds")))
+    return store.read("alarms")

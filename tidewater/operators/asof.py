@@ -49,14 +49,16 @@ def _threshold_value() -> Column:
     )
 
 
-def with_global_threshold(
-    readings: DataFrame, thresholds: DataFrame, default: int = DEFAULT_THRESHOLD, rows_per_bucket: int | None = None
+def with_threshold(
+    readings: DataFrame, thresholds: DataFrame, keyed: bool = False, default: int = DEFAULT_THRESHOLD, rows_per_bucket: int | None = None
 ) -> DataFrame:
-    """``seq, sensor_id, vc, arrival_time`` and the global ``threshold`` in force on arrival."""
-    controls = thresholds.where(F.col("threshold").isNotNull() & F.col("sensor_id").isNull())
+    """``seq, sensor_id, vc, arrival_time`` and the ``threshold`` in force on arrival: the global
+    one, or with ``keyed`` that of the reading's own sensor."""
+    own = F.col("sensor_id").isNotNull() if keyed else F.col("sensor_id").isNull()
+    controls = thresholds.where(F.col("threshold").isNotNull() & own)
     rated = latest_at_or_before(
         readings.select("seq", "sensor_id", "vc", "arrival_time"), F.unix_micros("arrival_time"),
-        controls, F.unix_micros("set_at"), _threshold_value(), [], rows_per_bucket,
+        controls, F.unix_micros("set_at"), _threshold_value(), ["sensor_id"] if keyed else [], rows_per_bucket,
     )
     return rated.withColumn("threshold", F.coalesce("_asof.threshold", F.lit(default))).drop("_asof")
 

@@ -42,6 +42,12 @@ def checked_readings(readings: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
+def usable_readings(checked: DataFrame) -> DataFrame:
+    """The :func:`checked_readings` that passed, under their unified id, the first delivery of each."""
+    usable = checked.where(F.col("reason").isNull()).withColumn("sensor_id", F.col("clean_id"))
+    return dedupe_readings(usable)
+
+
 def latest_level(readings: DataFrame) -> DataFrame:
     """Each sensor's reading with the greatest ts, the greatest seq among equal ts."""
     rows = readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("vc").isNotNull())

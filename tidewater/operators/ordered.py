@@ -46,15 +46,16 @@ def row_numbers(
 
 
 def jump_alerts(
-    readings: DataFrame, limit: int = 10, rows_per_bucket: int | None = None, initial: DataFrame | None = None
+    readings: DataFrame, limit: int = 10, rows_per_bucket: int | None = None, initial: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Readings whose level differs from the sensor's previous level by more than ``limit``.
 
     The first reading of a sensor compares with its level in ``initial`` (columns
     ``sensor_id, last_vc``, e.g. state kept by a stream), else with 0.
-    Columns ``seq, sensor_id, vc, prev``.
+    Columns ``seq, sensor_id, vc, prev`` and those named in ``keep``.
     """
-    rows = scan.add_bucket(_keyed(readings).select("seq", "sensor_id", "vc"), F.col("seq"), rows_per_bucket)
+    rows = scan.add_bucket(_keyed(readings).select("seq", "sensor_id", "vc", *keep), F.col("seq"), rows_per_bucket)
     keys = ["sensor_id"]
     inner = rows.withColumn("_lag", F.lag("vc").over(scan.slice_order(keys, ["seq"])))
     summary = rows.groupBy("sensor_id", scan.BUCKET).agg(F.max_by("vc", "seq").alias("_last"))
@@ -69,7 +70,7 @@ def jump_alerts(
     j = scan.join_carry(inner, carry, keys)
     prev = F.coalesce("_lag", "_carry", F.lit(0))
     return j.where(F.abs(F.col("vc").cast("bigint") - prev) > F.lit(limit)).select(
-        "seq", "sensor_id", "vc", prev.cast("int").alias("prev")
+        "seq", "sensor_id", "vc", prev.cast("int").alias("prev"), *keep
     )
 
 

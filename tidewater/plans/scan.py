@@ -106,6 +106,22 @@ def bucket_order(keys: list[str], bucket: str = BUCKET) -> Window:
     return spec.orderBy(bucket)
 
 
+def with_neighbour(
+    df: DataFrame, keys: list[str], order: str, value: Column, name: str, after: bool = False, rows_per_bucket: int | None = None
+) -> DataFrame:
+    """Add ``value`` of the key's row just before (or ``after``) each row, null where there is none.
+
+    ``order`` is a long column, unique for each key. ``value`` must not be null; wrap it in a
+    struct if it can be.
+    """
+    step, edge = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+    rows = add_bucket(df, F.col(order), rows_per_bucket).withColumn("_value", value)
+    inner = rows.withColumn(name, step("_value").over(slice_order(keys, [order])))
+    edges = rows.groupBy(*keys, BUCKET).agg(edge("_value", order).alias("_edge"))
+    carry = edges.select(*keys, BUCKET, step("_edge").over(bucket_order(keys)).alias("_carry"))
+    return join_carry(inner, carry, keys).withColumn(name, F.coalesce(name, "_carry")).drop("_value", "_carry", BUCKET)
+
+
 def join_carry(rows: DataFrame, carry: DataFrame, keys: list[str], bucket: str = BUCKET) -> DataFrame:
     """Attach each slice's carry. Both sides are clustered on (keys, bucket), so the large
     side keeps the partitioning of its slice windows and only the summary moves."""

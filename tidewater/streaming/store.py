@@ -54,6 +54,16 @@ def latest(keys: list[str], version: list[str]) -> Callable[[DataFrame], DataFra
     return merge
 
 
+def latest_groups(keys: list[str], version: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps all rows of a key's greatest ``version``, so a batch replaces a whole group."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*keys).agg(F.max(version).alias(version))
+        return rows.join(newest, [*keys, version], "left_semi").select(*rows.columns)
+
+    return merge
+
+
 class TableStore:
     """The tables of one job under the folder ``base``, by name."""
 

@@ -237,10 +237,26 @@ def _can_match(percent: int, at: Column, other_at: Column) -> Column:
     Of both sets together, ``percent / (100 + percent)`` must be shared, so only so many
     shingles of either set may come before the first shared one.
     """
-    shared = F.ceil((F.col("n") + F.col("other_n")) * percent / (100.0 + percent) - 1e-9)
+    shared = _least_common(percent, F.col("n"), F.col("other_n"))
     return (at <= F.col("n") - shared) & (other_at <= F.col("other_n") - shared)
 
 
+def _least_common(percent: int, n: Column, other_n: Column) -> Column:
+    """How many shingles two similar sets of these sizes share at least."""
+    return F.ceil((n + other_n) * percent / (100.0 + percent) - 1e-9)
+
+
+def _most_common(in_prefixes: Column) -> Column:
+    """How many shingles the sets ``a`` and ``b`` can share, by the number that their prefixes share.
+
+    Both prefixes hold all shingles of their sets up to the place in the order where the first
+    of them ends. What the sets share beyond it lies in the rest of that set.
+    """
+    a_ends_first = F.element_at("of_a", -1) <= F.element_at("of_b", -1)
+    rest = F.when(a_ends_first, F.col("n_a") - F.size("of_a")).otherwise(F.col("n_b") - F.size("of_b"))
+    return in_prefixes + rest
+
+
 def _largest_partner(percent: int) -> Column:
     """The size of the largest set that can be similar enough if the first shared shingle is at ``at``."""
     share = percent / (100.0 + percent)
@@ -309,9 +325,13 @@ def _pairs_between_groups(shared: DataFrame, prefixes: DataFrame, groups: DataFr
     pairs = pairs.where(_can_match(percent, F.col("at"), F.col("other_at"))).select(
         F.col("id").alias("a"), F.col("other_id").alias("b")
     ).distinct()
-    a = prefixes.select(F.col("id").alias("a"), F.col("matches").alias("asked_a"), F.col("prefix").alias("of_a"))
-    b = prefixes.select(F.col("id").alias("b"), F.col("matches").alias("asked_b"), F.col("prefix").alias("of_b"))
-    enough = F.size(F.array_intersect("of_a", "of_b")) >= F.least("asked_a", "asked_b")
+    a, b = (
+        prefixes.select(
+            F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("matches").alias(f"asked_{side}"), F.col("prefix").alias(f"of_{side}")
+        ) for side in "ab"
+    )
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    enough = (common >= F.least("asked_a", "asked_b")) & (_most_common(common) >= _least_common(percent, F.col("n_a"), F.col("n_b")))
     return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
 
 

@@ -168,6 +168,15 @@ def test_keyed_process_matches_python_fold(spark, sf001):
     assert got == sorted(want)
 
 
+def test_keyed_process_hands_state_from_slice_to_slice(spark, tiny):
+    rows = spark.read.parquet(f"{tiny}/readings.parquet").where("sensor_id IS NOT NULL").select("seq", "sensor_id", "ts", "vc")
+    schema = "sensor_id STRING, seq LONG, kind STRING, value LONG"
+    run = lambda size: udfs.keyed_process(rows, ["sensor_id"], ["seq"], udfs.jump_and_silence_fold(), schema, rows_per_slice=size)
+    whole, sliced = run(10**9), run(rows.count() // 4)
+    assert sliced.schema == whole.schema and len(sliced.inputFiles()) > 1
+    assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_committed_decode_matches_python(spark, odd):
     got = {(r.partition, r.offset): (r.key, r.value) for r in outputs.kafka_ingest_committed(spark, odd).collect()}
     src = spark.read.parquet(f"{odd}/sensor_messages.parquet").where(

@@ -8,13 +8,18 @@ logic Spark cannot express (a user's fold) and as extension points.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, IntegralType, StructField, StructType
 
 from tidewater.functions.hashing import register_string_hash  # re-exported for callers
+from tidewater.plans import scan
+from tidewater.plans.session import written
 
 __all__ = [
     "keyed_process",
@@ -25,6 +30,10 @@ __all__ = [
     "weighted_avg",
 ]
 
+# Most rows that a keyed fold sorts at once. Each slice costs a pass over all keys, so few are made.
+ROWS_PER_SLICE = 50_000_000
+SLICE, STATE = "_slice", "_state"
+
 _SPLIT_BODY = (
     "SELECT CAST(p AS INT), w, CAST(octet_length(encode(w, 'UTF-16BE')) / 2 AS INT) FROM (SELECT {explode}("
     "CASE WHEN s IS NULL THEN NULL "
@@ -134,6 +143,47 @@ def prefix_mapper(prefix: str) -> Callable[[pd.DataFrame, dict], pd.DataFrame]:
     return fn
 
 
+def _fold_in_order(fold: Callable, keys: list[str], columns: list[str], out_columns: list[str] | None) -> Callable:
+    """Stream sorted rows through ``fold``. With ``out_columns`` each key's state comes in as a row
+    ahead of the key's others, and goes out as a row of its own."""
+
+    kept = [*[f"{STATE}_{k}" for k in keys], STATE]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state, finished = None, {}, []
+
+        def states() -> pd.DataFrame:
+            rows = pd.DataFrame(finished, columns=kept, dtype=object)
+            finished.clear()
+            return rows.assign(**dict.fromkeys(c for c in out_columns if c not in kept))[out_columns]
+
+        for batch in batches:
+            if batch.empty:
+                continue
+            key_frame = batch[keys]
+            change = (key_frame != key_frame.shift()).any(axis=1)
+            for _, rows in batch.groupby(change.cumsum(), sort=False):
+                key = tuple(rows[k].iloc[0] for k in keys)
+                if key != current:
+                    if out_columns and current is not None:
+                        finished.append((*current, pickle.dumps(state)))
+                    current, state = key, {}
+                if out_columns:
+                    if rows[STATE].iloc[0] is not None:
+                        state, rows = pickle.loads(rows[STATE].iloc[0]), rows.iloc[1:]
+                    rows = rows[columns]
+                out = fold(key, state, rows) if len(rows) else None
+                if out is not None and len(out):
+                    yield out.assign(**dict.fromkeys(kept))[out_columns] if out_columns else out
+            if finished:
+                yield states()
+        if out_columns and current is not None:
+            finished.append((*current, pickle.dumps(state)))
+            yield states()
+
+    return run
+
+
 def keyed_process(
     df: DataFrame,
     keys: list[str],
@@ -141,35 +191,54 @@ def keyed_process(
     fold: Callable[[tuple, dict, pd.DataFrame], pd.DataFrame],
     schema: str,
     partitions: int | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Run a user fold over each key's rows in ``order``, with per-key state kept across
     Arrow batches.
 
     Rows are hash-partitioned by key and sorted within partitions, then streamed through
-    ``fold(key, state, rows)`` batch by batch; a key's state lives only while its rows pass,
-    so memory holds one batch, never a whole key. A user fold is sequential by nature, so
-    each key is one task: prefer the built-in operators when the logic is associative.
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_rows = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            key_frame = batch[keys]
-            change = (key_frame != key_frame.shift()).any(axis=1)
-            group_id = change.cumsum()
-            for _, rows in batch.groupby(group_id, sort=False):
-                key = tuple(rows.iloc[0][k] for k in keys)
-                if key != current:
-                    current, state = key, {}
-                out = fold(key, state, rows)
-                if out is not None and len(out):
-                    yield out
+    ``fold(key, state, rows)`` batch by batch. A user fold is sequential by nature, so each key
+    is one task: prefer the built-in operators when the logic is associative.
 
-    return sorted_rows.mapInPandas(run, schema)
+    A table of more than ``rows_per_slice`` rows is cut into slices of its first order column, if
+    that is a whole number. They run one after the other, and each key's state, which must be
+    picklable, is handed on in a stored table. So no task ever sorts all rows of a key.
+    """
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    last = 0
+    if isinstance(df.schema[order[0]].dataType, IntegralType):
+        sliced = scan.add_bucket(df, F.col(order[0]), rows_per_slice, SLICE)
+        if sliced.schema[SLICE].metadata["rows"] > rows_per_slice:
+            # rows without an order value sort first
+            sliced = written(sliced.withColumn(SLICE, F.coalesce(SLICE, F.lit(0))), "slices", (SLICE,))
+            last = sliced.agg(F.max(SLICE)).first()[0]
+    if not last:
+        sorted_rows = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+        return sorted_rows.mapInPandas(_fold_in_order(fold, keys, df.columns, None), schema)
+
+    result = spark.createDataFrame([], schema).schema
+    kept = [StructField(f"{STATE}_{k}", df.schema[k].dataType) for k in keys]
+    slice_schema = StructType([*result.fields, *kept, StructField(STATE, BinaryType())])
+    run = _fold_in_order(fold, keys, df.columns, slice_schema.names)
+
+    def carried(field: StructField) -> Column:
+        if field.name in keys:
+            return F.col(f"{STATE}_{field.name}").alias(field.name)
+        # a null would turn the whole numbers of a pandas column into floats
+        whole = isinstance(field.dataType, IntegralType | BooleanType)
+        return F.lit(0 if whole else None).cast(field.dataType).alias(field.name)
+
+    states, parts = None, []
+    for number in range(last + 1):
+        rows = sliced.where(F.col(SLICE) == number).select(*df.columns, F.lit(None).cast("binary").alias(STATE))
+        if states is not None:
+            rows = rows.unionByName(states.select(*map(carried, df.schema.fields), STATE))
+        rows = rows.repartition(n, *keys).sortWithinPartitions(*keys, F.col(STATE).isNull(), *order)
+        done = written(rows.mapInPandas(run, slice_schema), "folded")
+        parts.append(done.where(F.col(STATE).isNull()).select(*result.names))
+        states = done.where(F.col(STATE).isNotNull())
+    return reduce(DataFrame.unionByName, parts)
 
 
 def jump_and_silence_fold(limit: int = 10, silence_ms: int = 10_000) -> Callable:

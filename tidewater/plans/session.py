@@ -47,7 +47,7 @@ def ensure_local_parent(path: str) -> None:
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
 
 
-def written(df, name: str):
+def written(df, name: str, partition_by: tuple[str, ...] = ()):
     """Write ``df`` as a Parquet table in a new shared folder and return it read back.
 
     Reading the written table back also cuts the lineage: later steps start from files
@@ -55,5 +55,5 @@ def written(df, name: str):
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

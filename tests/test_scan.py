@@ -24,3 +24,13 @@ def test_outliers_leave_slices_even(spark, monkeypatch, most_ranges):
 def test_one_value_is_one_slice(spark):
     rows = spark.range(300).select(F.lit(5).cast("bigint").alias("ts"))
     assert scan.add_bucket(rows, F.col("ts"), rows_per_bucket=10).select(scan.BUCKET).distinct().count() == 1
+
+
+def test_tasks_grow_with_the_rows_that_slices_hold(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    rows = spark.range(4_000).select((F.col("id") % 50).alias("k"), F.col("id").alias("at"))
+    dealt = scan.spread(scan.add_bucket(rows, F.col("at"), rows_per_bucket=500), ["k"])
+    assert dealt.rdd.getNumPartitions() == 40
+    assert max(dealt.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= 400
+    after = scan.with_neighbour(rows, ["k"], "at", F.col("at"), "before", rows_per_bucket=500)
+    assert after.where("before IS DISTINCT FROM IF(at < 50, NULL, at - 50)").isEmpty() and after.count() == 4_000

@@ -32,7 +32,7 @@ def latest_at_or_before(
     ct = controls.select(*keys, control_time.alias("_t"), F.lit(0).alias("_kind"), control_value.alias("_cand"))
     u = ev.unionByName(ct, allowMissingColumns=True)
     b = scan.add_bucket(u, F.col("_t"), rows_per_bucket)
-    inner = b.withColumn("_in", F.max("_cand").over(scan.slice_window(keys, ["_t", "_kind"])))
+    inner = scan.spread(b, keys).withColumn("_in", F.max("_cand").over(scan.slice_window(keys, ["_t", "_kind"])))
     # every slice needs a summary row, also those holding only events: the slice list is a
     # cheap hash aggregate, and only control rows enter the struct aggregate
     slices = b.select(*keys, scan.BUCKET).distinct()

@@ -20,7 +20,7 @@ def number_runs(rows: DataFrame, rows_per_bucket: int | None = None) -> DataFram
     """
     rows = scan.add_bucket(rows, F.col("seq"), rows_per_bucket)
     low = F.when(F.col("high"), 0).otherwise(1)
-    inner = rows.withColumn("_in", F.sum(low).over(scan.slice_window_before(["sensor_id"], ["seq"])))
+    inner = scan.spread(rows, ["sensor_id"]).withColumn("_in", F.sum(low).over(scan.slice_window_before(["sensor_id"], ["seq"])))
     summary = rows.groupBy("sensor_id", scan.BUCKET).agg(F.sum(low).alias("_low"))
     carry = summary.select("sensor_id", scan.BUCKET, F.sum("_low").over(scan.earlier_buckets(["sensor_id"])).alias("_earlier"))
     run = F.coalesce("_in", F.lit(0)) + F.coalesce("_earlier", F.lit(0))

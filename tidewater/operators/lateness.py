@@ -28,7 +28,7 @@ def with_watermark_met(
     ``earlier_ts`` is the greatest ts of rows that came before all of ``readings``.
     """
     rows = scan.add_bucket(readings.where(F.col("ts").isNotNull()), F.col("seq"), rows_per_bucket)
-    inner = rows.withColumn("_prior", F.max("ts").over(scan.slice_window_before([], ["seq"])))
+    inner = scan.spread(rows, []).withColumn("_prior", F.max("ts").over(scan.slice_window_before([], ["seq"])))
     summary = rows.groupBy(scan.BUCKET).agg(F.max("ts").alias("_bmax"))
     carry = summary.select(scan.BUCKET, F.max("_bmax").over(scan.earlier_buckets([])).alias("_cmax"))
     j = scan.join_carry(inner, carry, [])

@@ -36,7 +36,7 @@ def row_numbers(
     order = [order] if isinstance(order, str) else list(order)
     first = F.col(order[0]) if isinstance(order[0], str) else order[0]
     b = scan.add_bucket(df, bucket_on if bucket_on is not None else first, rows_per_bucket)
-    inner = b.withColumn("_rn", F.row_number().over(scan.slice_order(keys, order)))
+    inner = scan.spread(b, keys).withColumn("_rn", F.row_number().over(scan.slice_order(keys, order)))
     summary = b.groupBy(*keys, scan.BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     carry = summary.select(*keys, scan.BUCKET, F.sum("_cnt").over(scan.earlier_buckets(keys)).alias("_before"))
     j = scan.join_carry(inner, carry, keys)
@@ -57,7 +57,7 @@ def jump_alerts(
     """
     rows = scan.add_bucket(_keyed(readings).select("seq", "sensor_id", "vc", *keep), F.col("seq"), rows_per_bucket)
     keys = ["sensor_id"]
-    inner = rows.withColumn("_lag", F.lag("vc").over(scan.slice_order(keys, ["seq"])))
+    inner = scan.spread(rows, keys).withColumn("_lag", F.lag("vc").over(scan.slice_order(keys, ["seq"])))
     summary = rows.groupBy("sensor_id", scan.BUCKET).agg(F.max_by("vc", "seq").alias("_last"))
     carry = summary.select(
         "sensor_id", scan.BUCKET, F.lag("_last").over(scan.bucket_order(keys)).alias("_carry")
@@ -94,7 +94,7 @@ def jump_alerts_ttl(
     keys = ["sensor_id"]
     # max over (seq, ...) is the latest qualifying row
     cand = F.when(F.col("vc") < F.lit(low), F.struct(F.col("seq").alias("s"), F.col("_at").alias("at"), F.col("vc").alias("v")))
-    inner = rows.withColumn("_in", F.max(cand).over(scan.slice_window_before(keys, ["seq"])))
+    inner = scan.spread(rows, keys).withColumn("_in", F.max(cand).over(scan.slice_window_before(keys, ["seq"])))
     # seq is unique, so the latest candidate's fields come from numeric max_by aggregates,
     # which hash-aggregate; the struct is rebuilt on the small summary
     low_row = F.col("vc") < F.lit(low)
@@ -133,7 +133,7 @@ def arrival_timers(
         rows_per_bucket,
     )
     keys = ["sensor_id"]
-    inner = rows.withColumn("_next", F.lead("_at").over(scan.slice_order(keys, ["seq"])))
+    inner = scan.spread(rows, keys).withColumn("_next", F.lead("_at").over(scan.slice_order(keys, ["seq"])))
     summary = rows.groupBy("sensor_id", scan.BUCKET).agg(F.min_by("_at", "seq").alias("_first"))
     carry = summary.select("sensor_id", scan.BUCKET, F.lead("_first").over(scan.bucket_order(keys)).alias("_cnext"))
     j = scan.join_carry(inner, carry, keys)
@@ -299,7 +299,7 @@ def running_top_k(readings: DataFrame, k: int = 3, rows_per_bucket: int | None =
     """Per sensor, its ``k`` highest levels so far after every reading, descending, duplicates kept."""
     keys = ["sensor_id"]
     rows = scan.add_bucket(_keyed(readings).select("seq", "sensor_id", "vc"), F.col("seq"), rows_per_bucket)
-    inner = _stacked_top(rows, keys, ["seq"], "vc", k, "m", frame_keys=[*keys, scan.BUCKET])
+    inner = _stacked_top(scan.spread(rows, keys), keys, ["seq"], "vc", k, "m", frame_keys=[*keys, scan.BUCKET])
     # per-slice top k: a rank filter, which Spark pre-limits before its shuffle
     from pyspark.sql import Window
 

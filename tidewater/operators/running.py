@@ -37,7 +37,7 @@ def running_stats(
     w = scan.slice_window(keys, [order])
     # max over (vc, -seq) picks the greatest vc and then the smallest seq
     best = F.struct(F.col("vc").alias("v"), (-F.col(order)).alias("neg_seq"), F.col("ts").alias("t"))
-    inner = rows.select(
+    inner = scan.spread(rows, keys).select(
         order, key, "ts", "vc", scan.BUCKET,
         F.count(F.lit(1)).over(w).alias("_n"),
         F.sum(F.col("vc").cast("bigint")).over(w).alias("_sum"),

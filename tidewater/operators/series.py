@@ -54,7 +54,7 @@ def confirmed_alerts(readings: DataFrame, within_ms: int = 60_000, rows_per_buck
     )))
     both = alerts.withColumn("kind", F.lit(1)).withColumn("change", F.lit(0)).unionByName(edges, allowMissingColumns=True)
     both = scan.add_bucket(both, ts, rows_per_bucket)
-    inner = both.withColumn("open", F.sum("change").over(scan.slice_window(["source"], ["ts", "kind"])))
+    inner = scan.spread(both, ["source"]).withColumn("open", F.sum("change").over(scan.slice_window(["source"], ["ts", "kind"])))
     summary = both.groupBy("source", scan.BUCKET).agg(F.sum("change").alias("change"))
     carry = summary.select("source", scan.BUCKET, F.sum("change").over(scan.earlier_buckets(["source"])).alias("earlier"))
     counted = scan.join_carry(inner.where(F.col("kind") == 1), carry, ["source"])

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Most ranges of equal row count that the order column is cut into before even slicing.
 MOST_RANGES = 1_000
+# About the most rows that one task sorts when slices are dealt out with `spread`.
+ROWS_PER_TASK = 1_000_000
 BUCKET = "_bucket"
 # Session setting that overrides the default slice size, e.g. to size slices for a cluster.
 ROWS_PER_BUCKET_CONF = "tidewater.scan.rowsPerBucket"
@@ -40,15 +42,16 @@ def add_bucket(
     """Add a bucket column that is a non-decreasing function of the long ``order``.
 
     The order column is first cut at its quantiles, so that outlying values and gaps do not
-    crowd all other rows into one slice. Beyond ``MOST_RANGES`` slices, each range between two
+    crowd all other rows into one slice. The row count stays in the column's metadata. Beyond ``MOST_RANGES`` slices, each range between two
     quantiles is cut evenly. Only the row count, the ends and the quantiles reach the driver.
     """
     configured = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
     target = int(configured) if configured else (rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)
     stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
     buckets = math.ceil(stats["n"] / target)
+    counted = {"rows": stats["n"]}
     if buckets <= 1:
-        return df.withColumn(name, F.when(order.isNotNull(), F.lit(0).cast("bigint")))
+        return df.withColumn(name, F.when(order.isNotNull(), F.lit(0).cast("bigint"))).withMetadata(name, counted)
     ranges = min(buckets, MOST_RANGES)
     shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
     cuts = df.agg(F.percentile_approx(order, shares, 10 * MOST_RANGES)).first()[0]
@@ -57,7 +60,7 @@ def add_bucket(
     splits = [-math.inf, *map(float, starts), math.inf]
     starts = [stats["lo"], *starts]
     if len(starts) == 1:
-        return df.withColumn(name, F.when(order.isNotNull(), F.lit(0).cast("bigint")))
+        return df.withColumn(name, F.when(order.isNotNull(), F.lit(0).cast("bigint"))).withMetadata(name, counted)
     found, value = f"{name}_range", f"{name}_value"
     search = Bucketizer(splits=splits, inputCol=value, outputCol=found, handleInvalid="keep")
     located = search.transform(df.withColumn(value, order.cast("double"))).drop(value)
@@ -69,7 +72,20 @@ def add_bucket(
         at = F.col(found).cast("int")
         part = F.floor((order - F.get(F.lit(starts), at)) / F.get(F.lit(widths), at))
         bucket = bucket * parts + F.greatest(F.lit(0), F.least(F.lit(parts - 1), part))
-    return located.withColumn(name, F.when(order.isNotNull(), bucket.cast("bigint"))).drop(found)
+    return located.withColumn(name, F.when(order.isNotNull(), bucket.cast("bigint"))).drop(found).withMetadata(name, counted)
+
+
+def spread(rows: DataFrame, keys: list[str], bucket: str = BUCKET) -> DataFrame:
+    """Deal the (keys, bucket) slices out to as many tasks as the row count asks for.
+
+    The session's number of shuffle partitions is fixed, and small compressed partitions are
+    merged, so without this the rows that one task sorts would grow with the table.
+    """
+    n = rows.schema[bucket].metadata.get("rows", 0)
+    if n <= ROWS_PER_TASK:
+        return rows
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, math.ceil(n / ROWS_PER_TASK)), *keys, bucket)
 
 
 def slice_window(keys: list[str], order: list, bucket: str = BUCKET) -> Window:
@@ -116,7 +132,7 @@ def with_neighbour(
     """
     step, edge = (F.lead, F.min_by) if after else (F.lag, F.max_by)
     rows = add_bucket(df, F.col(order), rows_per_bucket).withColumn("_value", value)
-    inner = rows.withColumn(name, step("_value").over(slice_order(keys, [order])))
+    inner = spread(rows, keys).withColumn(name, step("_value").over(slice_order(keys, [order])))
     edges = rows.groupBy(*keys, BUCKET).agg(edge("_value", order).alias("_edge"))
     carry = edges.select(*keys, BUCKET, step("_edge").over(bucket_order(keys)).alias("_carry"))
     return join_carry(inner, carry, keys).withColumn(name, F.coalesce(name, "_carry")).drop("_value", "_carry", BUCKET)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.asof import with_threshold
 from tidewater.operators.episodes import RUN, number_runs
-from tidewater.plans.scan import BUCKET
+from tidewater.plans.scan import BUCKET, spread
 from tidewater.streaming.store import LOG, Table, TableStore, start_ordered
 
 
@@ -49,7 +49,7 @@ def start_sustained(readings: DataFrame, store: TableStore, thresholds: DataFram
         ).where(F.col("seq").isNotNull())
         # readings meet their run slice by slice, so a long run is shared by many tasks
         begins = slices.select("sensor_id", RUN, BUCKET).join(runs.select("sensor_id", RUN, "began_us"), ["sensor_id", RUN])
-        held = numbered.where(high).join(begins, ["sensor_id", RUN, BUCKET]).where(F.col("at") <= F.col("began_us") + hold)
+        held = spread(numbered.where(high), ["sensor_id", RUN]).join(begins, ["sensor_id", RUN, BUCKET]).where(F.col("at") <= F.col("began_us") + hold)
         held = held.groupBy("sensor_id", RUN).agg(F.count("seq").alias("new_n"), F.max("vc").alias("new_max"))
         due = F.col("began_us") + hold
         lasted = (due < F.lit(clock)) & (F.col("ended_us").isNull() | (F.col("ended_us") > due))

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import line_dedup, ngram_join, packing, quality_ranking, quality_rules
-from tidewater.llm.queries import WINDOW_TOKENS, held_out
+from tidewater.llm.queries import WINDOW_TOKENS
 from tidewater.llm.texts import free_name, vocabulary_file
 from tidewater.plans.session import written
 from tidewater.sources.tables import read_table
 
 
 def keep_preferred(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality ranking rejects."""
-    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    """Drop documents that the quality ranking, learned from all labels, rejects."""
+    labels = read_table(spark, folder, "labels")
     return quality_ranking.keep_preferred(docs, quality_ranking.fit_quality(docs, labels))
 
 

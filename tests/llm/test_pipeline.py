@@ -18,3 +18,12 @@ def test_stages_keep_columns_and_only_drop_documents(spark, tiny):
     assert 0 < kept.count() < docs.count()
     windows = corpus_pipeline.STAGES[-1][1](spark, kept, tiny)
     assert windows.select("doc_id").distinct().count() == kept.count()
+
+
+def test_ranking_stage_learns_from_all_labels(spark, tiny, monkeypatch):
+    labels = spark.read.parquet(f"{tiny}/labels.parquet")
+    learned = []
+    fit = corpus_pipeline.quality_ranking.fit_quality
+    monkeypatch.setattr(corpus_pipeline.quality_ranking, "fit_quality", lambda docs, given: learned.append(given.count()) or fit(docs, given))
+    corpus_pipeline.keep_preferred(spark, spark.read.parquet(f"{tiny}/documents.parquet"), tiny)
+    assert learned == [labels.count()]

@@ -173,6 +173,25 @@ def test_ranking_learns_from_every_labelled_document(spark):
     assert scored.where("predicted != quality").isEmpty()
 
 
+def test_ranking_weighs_every_pair_of_good_and_poor(spark):
+    """At the fitted weights the loss over all 60 x 90 pairs, listed one by one, has no slope."""
+    draw = random.Random(6)
+    rows = []
+    for i in range(150):
+        good = i % 5 < 2
+        signs = draw.choices(["word", "Word", "###", "12", "hey!"], [9, 2, 1 if good else 2, 1, 1 if good else 2], k=30)
+        rows.append((i, " ".join(signs), int(good)))
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, quality INT")
+    weights = np.array(quality_ranking.fit_quality(docs, docs).weights)
+    measured = quality_ranking.with_features(docs, "x", "text").collect()
+    good, poor = (np.array([r.x for r in measured if r.quality == k]) for k in (1, 0))
+    ahead = (good[:, None] - poor[None]).reshape(-1, good.shape[1])
+    assert len(ahead) == 60 * 90
+    squares = (ahead**2).mean(axis=0)
+    slope = quality_ranking.PENALTY * squares * weights - (ahead / (1 + np.exp(ahead @ weights))[:, None]).mean(axis=0)
+    assert np.all(np.abs(slope) <= 2e-3 * np.sqrt(squares))
+
+
 def test_only_equal_bytes_are_removed(spark):
     """With a line hash that tells only lengths apart, passages must still differ by their bytes."""
     texts = [words("a", 60), words("b", 60), words("c", 60), "short"]

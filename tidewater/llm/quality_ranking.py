@@ -6,7 +6,9 @@ weighted sum of text measurements. So the weights come from logistic regression
 intercept on the differences of measurements. A quantile of the labelled documents' scores
 is then the threshold of acceptance.
 
-The weights and the threshold come from all labelled documents; every document is scored.
+Every good document is paired with every poor one. The pairs are never listed: documents are
+summed up by narrow ranges of their scores, and each range of good ones meets each range of poor
+ones. The threshold comes from all labelled documents too; every document is scored.
 """
 
 from __future__ import annotations
@@ -15,20 +17,21 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm import measures as m
 from tidewater.llm.texts import free_name, keep_where
 from tidewater.plans.session import written
 
-# Pairs that each labelled document starts, with documents drawn from the other class.
-PAIRS_PER_DOCUMENT = 4
-# Documents of one class are numbered in groups of about this size, so that pairs can be drawn.
-GROUP_ROWS = 10_000
+# Width of the score ranges. Documents of one range are compared by their mean score, which
+# changes a pair's chance by less than 0.0001.
+RANGE_WIDTH = 1 / 16
+# Ranges become wider where the weights allow scores to spread over more than this many.
+MOST_RANGES = 2_000
+PENALTY = 1e-3
+MOST_STEPS = 50
 ACCEPTED = 0.7
 QUANTILES = 1_000
 
@@ -77,21 +80,55 @@ class QualityModel:
         return F.when(F.lit(bool(self.weights)), 1 / (1 + F.exp(-steps))).otherwise(F.lit(ACCEPTED))
 
 
-def _drawn_pairs(rows: DataFrame, others: DataFrame, n_others: int) -> DataFrame:
-    """Each of ``rows`` with ``PAIRS_PER_DOCUMENT`` of ``others``, drawn by a hash of its id.
-
-    Columns ``turn``, ``own`` and ``other``, the measurements of both.
-    """
-    groups = F.lit(max(1, n_others // GROUP_ROWS))
-    order = Window.partitionBy("group").orderBy(F.xxhash64("id"), "id", "features")
-    others = others.withColumn("group", F.pmod(F.xxhash64("id"), groups))
-    sizes = others.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    numbered = others.select("group", (F.row_number().over(order) - 1).cast("bigint").alias("no"), F.col("features").alias("other"))
-    turn = F.explode(F.sequence(F.lit(0), F.lit(PAIRS_PER_DOCUMENT - 1)))
-    draws = rows.select("id", F.col("features").alias("own"), turn.alias("turn"))
-    draws = draws.withColumn("group", F.pmod(F.xxhash64("id", "turn"), groups)).join(sizes, "group")
-    draws = draws.withColumn("no", F.pmod(F.xxhash64("turn", "id"), F.col("size")))
-    return draws.join(numbered, ["group", "no"]).select("turn", "own", "other")
+def _sums_by_range(labelled: DataFrame, weights: np.ndarray) -> list[np.ndarray]:
+    """For poor and good documents one row per range of scores: their number, and the sums of
+    their measurements and of the products of each two measurements."""
+    width = max(RANGE_WIDTH, float(np.abs(weights).sum()) / MOST_RANGES)
+    place = F.floor(weighted_sum(F.col("features"), tuple(weights.tolist())) / width)
+    x = [F.col("features")[i] for i in range(len(weights))]
+    sums = [F.count(F.lit(1)), *map(F.sum, x), *(F.sum(x[i] * x[j]) for i, j in zip(*np.triu_indices(len(x))))]
+    rows = labelled.groupBy("label", place.alias("place")).agg(*(total.alias(f"s{i}") for i, total in enumerate(sums))).collect()
+    return [np.array([row[2:] for row in rows if row.label == label], "f8") for label in (0, 1)]
+
+
+def _pair_loss(sums: list[np.ndarray], weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Mean logistic loss over all pairs of a good and a poor document, its gradient and its curvature."""
+    size = len(weights)
+    upper = np.triu_indices(size)
+    (n_poor, poor), (n_good, good) = ((part[:, 0], part[:, 1 : size + 1] / part[:, :1]) for part in sums)
+    ahead = (good @ weights)[:, None] - (poor @ weights)[None, :]
+    share = np.outer(n_good / n_good.sum(), n_poor / n_poor.sum())
+    wrong = np.exp(-np.logaddexp(0, ahead))
+    loss = float((share * np.logaddexp(0, -ahead)).sum())
+    pull = share * wrong
+    gradient = pull.sum(axis=0) @ poor - pull.sum(axis=1) @ good
+    bend = pull * (1 - wrong)
+    crossed = good.T @ bend @ poor
+    curvature = -crossed - crossed.T
+    for part, total in zip(sums, (bend.sum(axis=0), bend.sum(axis=1)), strict=True):
+        squares = np.zeros((size, size))
+        squares[upper] = (total / part[:, 0]) @ part[:, size + 1 :]
+        curvature += squares + np.triu(squares, 1).T
+    return loss, gradient, curvature
+
+
+def _fit_weights(labelled: DataFrame, size: int) -> np.ndarray:
+    """Newton's method on the loss over all pairs, with a small penalty on large weights."""
+    weights, step, best, penalty = np.zeros(size), np.zeros(size), math.inf, None
+    for _ in range(MOST_STEPS):
+        tried = weights + step
+        loss, gradient, curvature = _pair_loss(_sums_by_range(labelled, tried), tried)
+        if penalty is None:  # without weights the curvature is a quarter of the mean squared difference
+            penalty = PENALTY * 4 * np.diag(curvature)
+        loss += penalty @ tried**2 / 2
+        if loss > best + 1e-6:
+            step = step / 2
+            continue
+        weights, best = tried, loss
+        step = -np.linalg.lstsq(curvature + np.diag(penalty), gradient + penalty * weights, rcond=1e-12)[0]
+        if np.abs(step).max() <= 1e-3 * max(1.0, np.abs(weights).max()):
+            break
+    return weights
 
 
 def _best_threshold(scored: DataFrame) -> float:
@@ -120,30 +157,17 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on all documents of ``labels`` (1 good, 0 poor, null unknown).
 
-    Pairs are drawn by hashes of the ids, so a repeated run fits the same model. Ids labelled
-    both ways count for both classes. Without documents of both classes the model accepts
-    everything.
+    Ids labelled both ways count for both classes. Without documents of both classes the model
+    accepts everything.
     """
     label = F.col(label_col).cast("int")
     known = labels.where(label.isin(0, 1)).select(F.col(id_col).alias("id"), label.alias("label")).dropna().distinct()
     # only the measurements are joined with the labels, not the texts
     measured = with_features(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "features", "text")
     labelled = written(measured.select("id", "features").join(known, "id"), "labelled")
-    sizes = {row.label: row["count"] for row in labelled.groupBy("label").count().collect()}
-    if len(sizes) < 2:
+    if labelled.select("label").distinct().count() < 2:
         return QualityModel()
-    good, poor = (labelled.where(F.col("label") == k) for k in (1, 0))
-    by_good = _drawn_pairs(good, poor, sizes[0]).withColumnsRenamed({"own": "good", "other": "poor"})
-    by_poor = _drawn_pairs(poor, good, sizes[1]).withColumnsRenamed({"own": "poor", "other": "good"})
-    # every other pair is turned round, so that both outcomes occur
-    sign = F.when(F.col("turn") % 2 == 0, 1.0).otherwise(-1.0)
-    difference = F.zip_with("good", "poor", lambda g, p: g - p)
-    pairs = by_good.unionByName(by_poor).withColumn("sign", sign).select(
-        (F.col("sign") > 0).cast("double").alias("label"),
-        array_to_vector(F.transform(difference, lambda x: x * F.col("sign"))).alias("features"),
-    )
-    fitted = LogisticRegression(fitIntercept=False, regParam=1e-3, maxIter=50).fit(pairs)
-    weights = tuple(fitted.coefficients.toArray().tolist())
+    weights = tuple(_fit_weights(labelled, len(labelled.first().features)).tolist())
     scored = labelled.select("label", weighted_sum(F.col("features"), weights).alias("raw"))
     spread = scored.agg(F.stddev_pop("raw")).first()[0]
     return QualityModel(weights, _best_threshold(scored), spread / 2 or 1.0)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tidewater.llm import lexical_search, vector_search
+from tidewater.llm.blocks import unpacked
 
 
 def test_highest_products_equal_brute_force(spark, monkeypatch):
@@ -96,3 +97,11 @@ def test_bounds_skip_nothing_that_ranks():
         ids, scores = shard.search(terms, 10, 1)
         again = shard.search(terms, 10, int(scores[-1]))
         assert (again[0] == ids).all() and (again[1] == scores).all()
+
+
+def test_lexical_shards_hold_places_in_small_numbers():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(300)), "text": ["b b a"] * 300})
+    shard, = lexical_search._pack_documents(iter([batch]))
+    data = unpacked(shard["data"])
+    assert (data["docs"].dtype, data["counts"].dtype) == ("u2", "u1")
+    assert data["docs"].tolist() == [*range(300)] * 2 and sorted(data["counts"].tolist()) == [1] * 300 + [2] * 300

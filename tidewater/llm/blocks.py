@@ -21,6 +21,11 @@ from tidewater.plans.session import written
 BLOCK = "number BIGINT, data BINARY"
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """``numbers``, none negative, in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
 def packed(**arrays: np.ndarray) -> bytes:
     out = io.BytesIO()
     np.savez(out, **arrays)

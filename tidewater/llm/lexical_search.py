@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.blocks import data_blocks, packed, query_blocks, search_blocks, unpacked
+from tidewater.llm.blocks import data_blocks, narrowed, packed, query_blocks, search_blocks, unpacked
 from tidewater.llm.texts import Remembered, map_texts
 from tidewater.plans.session import written
 
@@ -51,14 +51,15 @@ def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     ids, sizes, found, counts = [], [], [], []
 
     def shard() -> dict:
-        all_terms, all_counts = np.concatenate(found), np.concatenate(counts)
-        docs = np.repeat(np.arange(len(ids)), [len(x) for x in found])
+        all_terms = np.concatenate(found)
         order = np.argsort(all_terms, kind="stable")
-        distinct, starts = np.unique(all_terms[order], return_index=True)
-        starts = np.append(starts, len(order))
+        all_terms = all_terms[order]
+        starts = np.append(0, np.flatnonzero(all_terms[1:] != all_terms[:-1]) + 1)
+        distinct, starts = all_terms[starts], np.append(starts, len(order))
+        docs = np.repeat(narrowed(np.arange(len(ids))), list(map(len, found)))
         data = packed(
-            ids=np.array(ids), sizes=np.array(sizes), terms=distinct, starts=starts,
-            docs=docs[order].astype("u4"), counts=all_counts[order].astype("u4"),
+            ids=np.array(ids), sizes=np.array(sizes), terms=distinct, starts=narrowed(starts),
+            docs=docs[order], counts=narrowed(np.concatenate(counts)[order]),
         )
         return {"data": data, "documents": len(ids), "words": int(sum(sizes)), "terms": distinct, "holders": np.diff(starts)}
 
@@ -72,7 +73,7 @@ def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                     ids.append(doc_id)
                     sizes.append(len(words))
                     found.append(distinct)
-                    counts.append(count)
+                    counts.append(narrowed(count))
             if sum(map(len, found)) >= SHARD_PLACES:
                 yield shard()
                 ids, sizes, found, counts = [], [], [], []

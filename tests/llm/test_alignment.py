@@ -62,3 +62,19 @@ def test_galloping_finds_every_common_place():
     for _ in range(300):
         short, long = (sorted(draw.sample(range(300), draw.randint(0, n))) for n in (20, 250))
         assert list(alignment.common_places(short, long)) == [(i, long.index(x)) for i, x in enumerate(short) if x in long]
+
+
+def test_words_are_aligned_together_as_one_by_one(monkeypatch):
+    aligner = alignment.Aligner(vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+    searches = []
+    search = alignment.common_places
+    monkeypatch.setattr(alignment, "common_places", lambda *ends: searches.append(1) or search(*ends))
+    draw = random.Random(12)
+    plain = ["".join(draw.choices("abcdefgh", k=draw.randint(1, 12))) for _ in range(500)]
+    odd = ["½", "z" * 900, "日本", "ﬁne", "e\u0301", "", *("".join(draw.choices("ab é½\n日😀▁<s>1", k=20)) for _ in range(200))]
+    together = aligner._encoded(plain)
+    assert len(searches) == 1
+    together += aligner._encoded(odd)
+    assert together == [one for text in plain + odd for one in aligner._encoded([text])]
+    apart = [aligner.aligned(text, aligner.first.encode(" " + text).ids, aligner.second.encode(text)) for text in plain + odd]
+    assert together == apart

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -82,6 +83,8 @@ class Aligner:
     def _open(self):
         from tokenizers import Tokenizer
 
+        # a task has one core, where threads of the library only cost time
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.first = Tokenizer.from_str(self.definition.decode())
         self.first.encode_special_tokens = True
         values = {letter: byte for byte, letter in enumerate(byte_letters())}
@@ -90,6 +93,10 @@ class Aligner:
         counter = WordCounter(self.model)
         self.second = counter.library
         self.bytes_b = [self._piece(i) for i in range(self.second.get_piece_size())]
+        # every id as text, followed by each of the signs that can stand behind it
+        self.written_ids = [f"{i}{sign}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for sign in ",|;"]
+        self.written_sizes = np.array([len(one) for one in self.written_ids])
+        self.sizes_a, self.sizes_b = (np.array([len(one) for one in held]) for held in (self.bytes_a, self.bytes_b))
         rules = json.loads(self.definition)
         self.by_word = counter.by_word and rules["normalizer"] is None and rules["pre_tokenizer"] == BYTE_LEVEL
         self.words: dict[str, tuple | None] = {}
@@ -139,7 +146,56 @@ class Aligner:
     def _encoded(self, texts: list[str]) -> list[tuple | None]:
         a = self.first.encode_batch([" " + text for text in texts], add_special_tokens=False)
         b = self.second.encode(texts, num_threads=1)
-        return [self.aligned(text, x.ids, y) for text, x, y in zip(texts, a, b, strict=True)]
+        return self._aligned_together(texts, [x.ids for x in a], b)
+
+    def _aligned_apart(self, odd: list[bool], texts: list[str], a: list[list[int]], b: list[list[int]]) -> list[tuple | None]:
+        """``aligned`` for each ``odd`` text, the others together."""
+        others = iter(self._aligned_together(*([x for x, alone in zip(side, odd) if not alone] for side in (texts, a, b))))
+        return [self.aligned(*one) if alone else next(others) for alone, *one in zip(odd, texts, a, b, strict=True)]
+
+    def _aligned_together(self, texts: list[str], a: list[list[int]], b: list[list[int]]) -> list[tuple | None]:
+        """``aligned`` for many texts in one search for common ends, as if they were one text."""
+        if not texts:
+            return []
+        wanted = [b" " + text.encode() for text in texts]
+        last_a, last_b, last_byte = (np.cumsum(list(map(len, parts))) for parts in (a, b, wanted))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(ids), "i8", last[-1]) for ids, last in ((a, last_a), (b, last_b)))
+        ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
+        whole = b"".join(wanted)
+        same = all(b"".join(map(held.__getitem__, chain.from_iterable(ids))) == whole for held, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+        if not (same and all(np.array_equal(ends[last - 1], last_byte) for ends, last in ((ends_a, last_a), (ends_b, last_b)))):
+            held = zip(wanted, a, b, strict=True)
+            odd = [not b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y)) == text for text, x, y in held]
+            return self._aligned_apart(odd, texts, a, b)
+
+        swapped = len(ids_a) > len(ids_b)
+        places = common_places(*(ends.tolist() for ends in ((ends_b, ends_a) if swapped else (ends_a, ends_b))))
+        cuts = np.fromiter(chain.from_iterable(places), "i8").reshape(-1, 2) + 1
+        to_a, to_b = cuts.T[::-1] if swapped else cuts.T
+        n_a, n_b = np.diff(to_a, prepend=0), np.diff(to_b, prepend=0)
+        links, last_group = n_a * n_b, np.searchsorted(to_a, last_a, "right")
+        if links.max() > SMALL_GROUP:
+            odd = np.maximum.reduceat(links, np.append(0, last_group[:-1])) > SMALL_GROUP
+            return self._aligned_apart(odd.tolist(), texts, a, b)
+
+        group = np.repeat(np.arange(len(links)), links)
+        at = np.arange(len(group)) - (np.cumsum(links) - links)[group]
+        pairs = ids_a[(to_a - n_a)[group] + at // n_b[group]] << 32 | ids_b[(to_b - n_b)[group] + at % n_b[group]]
+        # in the written groups all tokens of A stand before those of B
+        signs_a, signs_b = np.zeros(len(ids_a), "i8"), np.zeros(len(ids_b), "i8")
+        signs_a[to_a - 1], signs_b[to_b - 1] = 1, 2
+        order = np.empty(len(ids_a) + len(ids_b), "i8")
+        order[np.arange(len(ids_a)) + np.repeat(to_b - n_b, n_a)] = 3 * ids_a + signs_a
+        order[np.arange(len(ids_b)) + np.repeat(to_a, n_b)] = 3 * ids_b + signs_b
+        groups, pairs, ones = "".join(map(self.written_ids.__getitem__, order.tolist())), pairs.tobytes(), ONE.tobytes()
+        last_letter = np.cumsum(self.written_sizes[order])[last_a + last_b - 1]
+        last_link = np.cumsum(links)[last_group - 1]
+        numbers = [np.diff(last, prepend=0).tolist() for last in (last_a, last_b, last_group, last_link)]
+        spans = ([0, *last.tolist()] for last in (last_letter, 8 * last_link))
+        letters, links_at = (list(zip(ends, ends[1:])) for ends in spans)
+        return list(zip(
+            *numbers, [groups[i : j - 1] for i, j in letters], [pairs[i:j] for i, j in links_at], [ones * n for n in numbers[3]], strict=True
+        ))
 
     def _learn(self, words: set[str]) -> None:
         """Align all of ``words`` that are not known yet, in one call of each library."""

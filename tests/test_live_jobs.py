@@ -4,12 +4,14 @@ import datetime
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck
 from tests.test_streaming import run, stage_files, stream_of
 from tidewater.jobs import reference_sql
 from tidewater.jobs.live import sustained_level_job
 from tidewater.jobs.readings import sensor_alert_job
+from tidewater.operators.asof import with_threshold
 from tidewater.sinks import writer
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming import history, smoothing, staff, store, sustained, watch
@@ -111,6 +113,28 @@ def test_an_alarm_falls_due_while_its_sensor_is_silent(spark):
     assert seen == [[], [], [("a", 1, 2, 9)], [("a", 1, 2, 9)]]
 
 
+def test_a_batch_looks_thresholds_up_once(spark):
+    """Made-up levels, among them readings without a sensor, a level or an arrival, and one that comes twice."""
+    base = tempfile.mkdtemp(prefix="once-")
+    start = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
+    second = lambda n: start + datetime.timedelta(seconds=n)
+    rows = [(1, "a", 0, 9, start, "gw"), (2, "a", 0, 8, second(5), "gw"), (2, "a", 0, 8, second(5), "gw"), (3, None, 0, 9, second(6), "gw"),
+            (4, "b", 0, None, second(7), "gw"), (5, "c", 0, 9, None, "gw"), (6, "a", 0, 1, second(20), "gw")]
+    readings = spark.createDataFrame(rows, SCHEMAS["readings"])
+    readings.coalesce(1).write.parquet(f"{base}/in")
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda level: reads.add(1) or level, "int")
+    limits = spark.createDataFrame([(1, "a", 5, start)], SCHEMAS["thresholds"]).withColumn("threshold", counted("threshold"))
+    with_threshold(readings.where("sensor_id IS NOT NULL AND vc IS NOT NULL"), limits, keyed=True).collect()
+    once = reads.value
+    job = sustained.sustained_store(spark, f"{base}/job")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    run(sustained.start_sustained(stream_of(spark, f"{base}/in", "readings"), job, limits, hold_ms=10_000))
+    assert [(r.sensor_id, r.seq, r.n, r.vc_max) for r in job.read("alarms").collect()] == [("a", 1, 3, 9)]
+    assert reads.value - once <= once
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
 def test_the_row_writer_takes_a_uri(spark):
     folder = tempfile.mkdtemp(prefix="rows-")
     rows = [("a", 1, 2), (None, None, None), ("b", 3, 4)]

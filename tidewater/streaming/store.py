@@ -18,6 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyarrow import fs
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +74,7 @@ class TableStore:
         self.tables = tables
         self.files, self.manifests = open_storage(f"{self.base}/manifests")
         self.manifest = self._newest()
+        self.held: list[DataFrame] = []
 
     def _newest(self) -> dict:
         found = self.files.get_file_info(fs.FileSelector(self.manifests, allow_not_found=True))
@@ -106,6 +108,15 @@ class TableStore:
         rows.select(*self.empty(name).columns).write.partitionBy(*self.tables[name].partition_by).parquet(f"{self.base}/{part}")
         return part
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of a batch that several later steps read: computed once, and kept on disk until the batch ends."""
+        self.held.append(rows.persist(StorageLevel.DISK_ONLY))
+        return rows
+
+    def release(self) -> None:
+        while self.held:
+            self.held.pop().unpersist()
+
     def commit(self, batch_id: int, changes: dict[str, DataFrame], facts: dict | None = None, anew: bool = False) -> None:
         """Apply a batch's ``changes`` to all tables at once; ``anew`` starts all of them but the log over."""
         tables = dict(self.manifest["tables"])
@@ -151,6 +162,7 @@ def start(stream: DataFrame, store: TableStore, step: Callable[[DataFrame, int],
         try:
             step(batch, batch_id)
         finally:
+            store.release()
             batch.unpersist()
 
     return (

@@ -35,7 +35,8 @@ def start_sustained(readings: DataFrame, store: TableStore, thresholds: DataFram
         clock = max(facts.get("clock_us", -(2**63)), rows.agg(F.max(at)).first()[0])
         valid = rows.where(F.col("sensor_id").isNotNull() & F.col("vc").isNotNull())
         rated = with_threshold(valid, thresholds, keyed=True)
-        numbered = number_runs(rated.select("seq", "sensor_id", "vc", at.alias("at"), (F.col("vc") > F.col("threshold")).alias("high")))
+        rated = store.hold(rated.select("seq", "sensor_id", "vc", at.alias("at"), (F.col("vc") > F.col("threshold")).alias("high")))
+        numbered = store.hold(number_runs(rated))
         high = F.col("high")
         slices = numbered.groupBy("sensor_id", RUN, BUCKET).agg(
             F.min(F.when(high, F.col("seq"))).alias("seq"), F.min(F.when(high, F.col("at"))).alias("began_us"),
@@ -53,10 +54,10 @@ def start_sustained(readings: DataFrame, store: TableStore, thresholds: DataFram
         held = held.groupBy("sensor_id", RUN).agg(F.count("seq").alias("new_n"), F.max("vc").alias("new_max"))
         due = F.col("began_us") + hold
         lasted = (due < F.lit(clock)) & (F.col("ended_us").isNull() | (F.col("ended_us") > due))
-        state = runs.join(held, ["sensor_id", RUN], "left").select(
+        state = store.hold(runs.join(held, ["sensor_id", RUN], "left").select(
             "sensor_id", "seq", "began_us", "ended_us", (F.col("n") + F.coalesce("new_n", F.lit(0))).alias("n"),
             F.greatest("vc_max", "new_max").alias("vc_max"), "told", lasted.alias("lasted"),
-        ).persist()
+        ))
         alarms = state.where(F.col("lasted") & ~F.col("told")).withColumn("due_at", F.timestamp_micros(due))
         going_on = state.where(F.col("ended_us").isNull()).withColumn("told", F.col("told") | F.col("lasted"))
         return {"alarms": alarms, "runs": going_on}, {"clock_us": clock}

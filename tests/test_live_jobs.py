@@ -12,6 +12,7 @@ from tidewater.jobs import reference_sql
 from tidewater.jobs.live import sustained_level_job
 from tidewater.jobs.readings import sensor_alert_job
 from tidewater.operators.asof import with_threshold
+from tidewater.operators.series import confirmed_alerts
 from tidewater.sinks import writer
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming import history, smoothing, staff, store, sustained, watch
@@ -135,6 +136,19 @@ def test_a_batch_looks_thresholds_up_once(spark):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
 
 
+def test_alerts_are_found_once_and_then_counted(spark):
+    """Made-up levels, among them readings without a sensor, a level or a gateway, and one that comes twice."""
+    base = tempfile.mkdtemp(prefix="confirmed-")
+    levels = [(1, "a", 0, 20, "gw"), (2, "b", 30_000, 20, "gw"), (2, "b", 30_000, 20, "gw"), (3, "b", 60_000, 40, "gw"), (4, "c", 0, 20, None),
+              (5, "d", 500_000, 20, "gw"), (6, "a", 1_000, 25, "gw"), (7, None, 0, 90, "gw"), (8, "e", 0, None, "gw")]
+    rows = [(seq, sensor, ts, vc, None, source) for seq, sensor, ts, vc, source in levels]
+    spark.createDataFrame(rows, SCHEMAS["readings"]).write.parquet(f"{base}/readings")
+    alerts = confirmed_alerts(spark.read.parquet(f"{base}/readings"))
+    assert {r.seq: r.confirmed_by for r in alerts.collect()} == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0}
+    assert not [file for file in alerts.inputFiles() if f"{base}/readings" in file]
+    assert confirmed_alerts(spark.createDataFrame([], SCHEMAS["readings"])).count() == 0
+
+
 def test_the_row_writer_takes_a_uri(spark):
     folder = tempfile.mkdtemp(prefix="rows-")
     rows = [("a", 1, 2), (None, None, None), ("b", 3, 4)]

confirmed_alerts_job: find the jump alerts once

Symptom: The spans around alerts and the counts over them each searched all cleaned readings for jumps again.
Evidence: On 3.5 million readings the job read 27,442,653 rows, shuffled 424 MB (700 MB read) and took 1,304 CPU seconds a GB, for 83,160 alerts.
Fix: The alerts are written once, as the cleaned readings already are, and the later steps read only them.
Effect: at 1 GB of input CPU 1229 -> 609 s, shuffle 6.47 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.28 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6668 -> 2661 s, shuffle 49.77 -> 18.98 GB, spill 0.00 -> 0.00 GB, read 34.75 -> 15.57 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1208 -> 671 s, shuffle 6.46 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.48 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -13,6 +13,7 @@ from tidewater.operators.ingest import usable_readings
 from tidewater.operators.ordered import jump_alerts
 from tidewater.operators.sessions import session_cells
 from tidewater.plans import scan
+from tidewater.plans.session import written
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -42,8 +43,8 @@ def confirmed_alerts(readings: DataFrame, within_ms: int = 60_000, rows_per_buck
     own: a running count of spans that began and ended, with no join of alerts with alerts.
     Columns ``seq, sensor_id, source, ts, vc, confirmed_by``.
     """
-    # the alerts enter both the spans and the count
-    alerts = jump_alerts(readings, rows_per_bucket=rows_per_bucket, keep=("source", "ts")).drop("prev")
+    # the alerts enter both the spans and the count, and each is read several times
+    alerts = written(jump_alerts(readings, rows_per_bucket=rows_per_bucket, keep=("source", "ts")).drop("prev"), "jump_alerts")
     ts, within = F.col("ts"), F.lit(within_ms)
     cells = session_cells(alerts, ["source", "sensor_id"], ts - within, ts + within, max(1, 2 * within_ms))
     spans = cells.select("source", F.col("_session").alias("begin"), F.col("_session_end").alias("end"), "sensor_id").distinct()

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import windows
 from tidewater.plans import scan
 
 
@@ -34,3 +35,19 @@ def test_tasks_grow_with_the_rows_that_slices_hold(spark, monkeypatch):
     assert max(dealt.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= 400
     after = scan.with_neighbour(rows, ["k"], "at", F.col("at"), "before", rows_per_bucket=500)
     assert after.where("before IS DISTINCT FROM IF(at < 50, NULL, at - 50)").isEmpty() and after.count() == 4_000
+
+
+@pytest.mark.parametrize("slide_ms", [2_000, 3_000])
+def test_seldom_readings_are_dealt_out_before_they_are_copied_to_windows(spark, monkeypatch, slide_ms):
+    """Made-up levels, among them readings without a sensor, a level or an arrival, some before 1970, and some that come twice."""
+    rows = spark.range(400).selectExpr(
+        "id AS seq", "IF(id % 3 = 0, 'hot', IF(id % 50 = 1, NULL, concat('s', id % 7))) AS sensor_id", "0L AS ts", "IF(id % 40 = 2, NULL, CAST(id AS INT)) AS vc",
+        "IF(id % 60 = 3, NULL, timestamp_millis((id - 50) * 1700)) AS arrival_time", "'gw' AS source",
+    )
+    rows = rows.unionByName(rows.where("seq % 10 = 0"))
+    whole = windows.arrival_sliding_window(rows, slide_ms=slide_ms).collect()
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    dealt = windows.arrival_sliding_window(rows, slide_ms=slide_ms)
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, whole))
+    assert dealt.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert windows.arrival_sliding_window(rows.where("seq < 0")).count() == 0

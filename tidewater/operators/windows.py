arrival_sliding_window: deal seldom readings out before copying them to windows

Symptom: The query spilled to disk on large tables, both while it combined rows before the shuffle and after it.
Evidence: Each reading counts in five windows, and few readings share one. On 28 million readings (510 MB, shifted copies, local mode with 4 GB) the tasks before the shuffle held up to 940 MB each; 2,331 MB were spilled and 1,226 MB shuffled.
Fix: Readings are dealt out first, by sensor and span of time, to as many tasks as their windows ask for, and copied to windows only there. Small tables, and those where sensors send often enough, are combined before the shuffle as until now.
Effect: at 1 GB of input CPU 595 -> 443 s, shuffle 2.07 -> 0.57 GB, spill 1.23 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 3040 -> 2093 s, shuffle 12.67 -> 3.51 GB, spill 7.39 -> 0.00 GB, read 1.31 -> 2.63 GB, longest task 40 -> 4 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 558 -> 378 s, shuffle 1.79 -> 0.55 GB, spill 0.98 -> 0.00 GB, read 0.22 -> 0.43 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 885 -> 185 MB.

@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.timefmt import MS_PATTERN, floor_to, utc_text_from_micros
+from tidewater.plans import scan
 
 START = "_wstart"
+SPAN = "_span"
+# Length of a span of window starts, in window sizes: the longer, the fewer readings are in two spans.
+SIZES_PER_SPAN = 20
 
 
 def window_starts(t: Column, size: int, slide: int | None = None, offset: int = 0) -> Column:
@@ -90,10 +94,30 @@ def arrival_tumbling_window(readings: DataFrame, size_ms: int = 10_000) -> DataF
 
 
 def arrival_sliding_window(readings: DataFrame, size_ms: int = 10_000, slide_ms: int = 2_000) -> DataFrame:
-    """Per sensor count and sum in sliding windows of arrival time."""
-    size = size_ms * 1000
-    rows = with_window(_complete(readings, need_ts=False), F.unix_micros("arrival_time"), size, slide_ms * 1000)
-    return _count_sum(rows, ["sensor_id"], size, "us")
+    """Per sensor count and sum in sliding windows of arrival time.
+
+    A reading counts in several windows. Where sensors send seldom, few readings share a window, and
+    combining them before the shuffle would fill each task with more windows than it has readings.
+    Such readings are dealt out first, by sensor and by the span in which their windows start, to as
+    many tasks as their windows ask for. Only there are they copied to the windows.
+    """
+    size, slide = size_ms * 1000, slide_ms * 1000
+    per_reading = -(-size // slide)
+    rows, t = _complete(readings, need_ts=False), F.unix_micros("arrival_time")
+    seen = rows.agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("sensor_id").alias("sensors"), F.coalesce(F.max(t) - F.min(t), F.lit(0)).alias("time")
+    ).first()
+    copies, possible = seen["n"] * per_reading, seen["sensors"] * (seen["time"] // slide + per_reading)
+    if copies <= scan.ROWS_PER_TASK or possible <= seen["n"]:
+        return _count_sum(with_window(rows, t, size, slide), ["sensor_id"], size, "us")
+    width = SIZES_PER_SPAN * per_reading * slide
+    last = floor_to(t, slide)
+    # a reading near the edge of a span is in two, each with the windows that start there
+    spans = F.array_distinct(F.array(floor_to(last - F.lit((per_reading - 1) * slide), width), floor_to(last, width)))
+    rows = rows.select("sensor_id", "vc", "arrival_time", F.explode(spans).alias(SPAN)).withMetadata(SPAN, {"rows": copies})
+    windows = with_window(scan.spread(rows, ["sensor_id"], SPAN), t, size, slide)
+    windows = windows.where(floor_to(F.col(START), width).eqNullSafe(F.col(SPAN)))
+    return _count_sum(windows, ["sensor_id", SPAN], size, "us").drop(SPAN)
 
 
 def offset_window(readings: DataFrame, size_ms: int = 10_000, offset_ms: int = 5_000) -> DataFrame:
